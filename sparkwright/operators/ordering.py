@@ -55,25 +55,29 @@ def running_totals(
     by = list(by)
     key = "_rt_key"
     d = df.withColumn(key, (-F.col(order) if descending else F.col(order)).cast("double"))
-    d, bucket = _bucket_bounds(d, by, key, buckets)
+    # Group keys go through one null-safe text key, so a null group is a group too.
+    grp = ["_rt_grp"] if by else []
+    if by:
+        d = d.withColumn("_rt_grp", F.to_json(F.struct(*[F.col(b) for b in by])))
+    d, bucket = _bucket_bounds(d, grp, key, buckets)
     d = d.withColumn("_rt_bk", bucket)
     if "_bounds" in d.columns:
         d = d.drop("_bounds")
     valid = d.where(F.col(key).isNotNull())
-    tot = valid.groupBy(*by, "_rt_bk").agg(*[F.sum(c).alias(c) for c in cols])
-    w_off = Window.partitionBy(*by).orderBy("_rt_bk").rowsBetween(Window.unboundedPreceding, -1)
+    tot = valid.groupBy(*grp, "_rt_bk").agg(*[F.sum(c).alias(c) for c in cols])
+    w_off = Window.partitionBy(*grp).orderBy("_rt_bk").rowsBetween(Window.unboundedPreceding, -1)
     offs = tot.select(
-        *by, "_rt_bk", *[F.coalesce(F.sum(c).over(w_off), F.lit(0)).alias(f"_off_{c}") for c in cols]
+        *grp, "_rt_bk", *[F.coalesce(F.sum(c).over(w_off), F.lit(0)).alias(f"_off_{c}") for c in cols]
     )
-    d = d.join(offs, by + ["_rt_bk"], "left")
-    w = Window.partitionBy(*by, "_rt_bk").orderBy(key).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.join(offs, grp + ["_rt_bk"], "left")
+    w = Window.partitionBy(*grp, "_rt_bk").orderBy(key).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     out = d
     for c in cols:
         out = out.withColumn(
             f"{prefix}{c}",
             F.when(F.col(key).isNotNull(), F.sum(c).over(w) + F.col(f"_off_{c}")),
         )
-    return out.drop(key, "_rt_bk", *[f"_off_{c}" for c in cols])
+    return out.drop(key, "_rt_bk", *grp, *[f"_off_{c}" for c in cols])
 
 
 def global_row_number(
