@@ -15,8 +15,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _share_package_path() -> None:
+    """Let local Python workers import this package from where the driver found it."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def local_session(app: str = "sparkwright", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session configured the way the tests and the timing script use it."""
+    _share_package_path()
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
