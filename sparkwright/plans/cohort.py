@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparkwright.functions.columns import hash_unit
 from sparkwright.operators.cleaning import any_null
 from sparkwright.operators.evaluation import c_index
-from sparkwright.operators.ordering import global_row_number
+from sparkwright.operators.sampling import holdout_split
 from sparkwright.operators.profiling import describe_columns, missing_profile, unpivot_values
 from sparkwright.session import work_dir
 from sparkwright.sources import read_table
@@ -182,30 +182,6 @@ def cohort_impute_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- splits -------------------------------------------------------------------------------------
 
 
-def stratified_assign(df: DataFrame, key: str, label: str, seed: int, buckets: int = 64) -> DataFrame:
-    """Rank rows within each label value in a seeded pseudo-random order; returns (key, label, rank, size)."""
-    u = hash_unit(seed, key)
-    ranked = global_row_number(
-        df.select(key, label).withColumn("_u", u), [F.col("_u"), F.col(key)], F.floor(F.col("_u") * buckets),
-        by=[label], name="_rank",
-    )
-    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
-    return ranked.join(F.broadcast(sizes), label).drop("_u")
-
-
-def holdout_split(df: DataFrame, key: str, label: str, shares=(0.6, 0.2, 0.2), names=("train", "valid", "test"),
-                  seed: int = 7) -> DataFrame:
-    """Stratified split: within each label value the first floor(cum share x size) ranks go to each split."""
-    ranked = stratified_assign(df, key, label, seed)
-    cum = np.cumsum(shares)
-    split = None
-    for c, nm in zip(cum[:-1], names[:-1]):
-        cond = F.col("_rank") < F.floor(F.lit(float(c)) * F.col("_size"))
-        split = F.when(cond, F.lit(nm)) if split is None else split.when(cond, F.lit(nm))
-    split = split.otherwise(F.lit(names[-1]))
-    return ranked.select(key, split.alias("split"))
-
-
 def cohort_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, validation and test patients, 60/20/20 within each event value."""
     return holdout_split(cohort(spark, data_dir), "patient_id", "event")
