@@ -51,7 +51,8 @@ def adaboost_stumps(df: DataFrame, features: Sequence[str], label: str, rounds:
     out = []
     for r in range(rounds):
         errs = stump_errors(cur, features, "_y", "_w")
-        best = errs.orderBy("error", "d", "threshold", F.col("sign").desc()).first()
+        # Errors equal up to summation order tie; rounding makes the tie-break rule decide.
+        best = errs.orderBy(F.round("error", 12), "d", "threshold", F.col("sign").desc()).first()
         e = float(best["error"])
         beta = 0.5 * math.log((1 - e) / e) if 0 < e < 1 else (float("inf") if e <= 0 else float("-inf"))
         out.append((r, best["feature"], float(best["threshold"]), int(best["sign"]), e, beta))
