@@ -8,8 +8,6 @@ so the ten findings are evaluated in one pass rather than ten.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from sparkwright.functions.columns import hash_unit
 from sparkwright.operators.evaluation import (
     auc_table, calibration_bins, confusion_metrics, pr_points, roc_points,
 )
+from sparkwright.operators.linear import grouped_logistic_fit
 from sparkwright.operators.ordering import global_row_number, grouped_quantiles, running_totals
 from sparkwright.sources import read_table
 from sparkwright.sources.tables import FINDINGS
@@ -141,19 +140,18 @@ def findings_bootstrap_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def findings_platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test scores recalibrated per finding by a logistic fit of truth on score over the validation split."""
+    """Test scores recalibrated per finding by a logistic fit of truth on score over the validation split.
+
+    The ten one-feature fits advance together: one grouped aggregate per Newton step.
+    """
     long = long_scores(scores(spark, data_dir))
-    valid = long.where(F.col("split") == "valid")
+    valid = long.where(F.col("split") == "valid").select("finding", "p", "y")
+    coefs = grouped_logistic_fit(valid, "finding", ["p"], "y", max_iter=100, tol=1e-12)
     test = long.where(F.col("split") == "test")
-    coefs = []
-    for f in FINDINGS:
-        rows = VectorAssembler(inputCols=["p"], outputCol="x").transform(valid.where(F.col("finding") == f))
-        m = LogisticRegression(featuresCol="x", labelCol="y", regParam=0.0, maxIter=200, tol=1e-12,
-                               standardization=False).fit(rows.withColumn("y", F.col("y").cast("double")))
-        coefs.append((f, float(m.intercept), float(m.coefficients[0])))
-    table = spark.createDataFrame(coefs, "finding string, a double, b double")
-    out = test.join(F.broadcast(table), "finding")
-    return out.select("image_id", "finding", (1 / (1 + F.exp(-(F.col("a") + F.col("b") * F.col("p"))))).alias("calibrated"))
+    # One coefficient row per finding, so the broadcast is bounded by the finding list.
+    out = test.join(F.broadcast(coefs), "finding")
+    return out.select("image_id", "finding", (1 / (1 + F.exp(-(F.col("_b0") + F.col("_b1") * F.col("p"))))).alias(
+        "calibrated"))
 
 
 def findings_pca(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:

@@ -372,3 +372,53 @@ SPLIT_ENTROPY_SQL = "\nUNION ALL\n".join(
          sum(count(*)) OVER () AS n FROM trial_patients GROUP BY CAST({f} AS VARCHAR), outcome)"""
     for f in ENTROPY_FEATURES
 )
+
+
+# -- classical learners compared -------------------------------------------------------------------
+
+
+def classifier_candidates(n_features: int) -> dict:
+    from pyspark.ml.classification import (
+        DecisionTreeClassifier, LinearSVC, MultilayerPerceptronClassifier, OneVsRest,
+    )
+    return {
+        "logistic": LogisticRegression(featuresCol="z", labelCol="label", regParam=0.01, maxIter=200),
+        "linear_svm": LinearSVC(featuresCol="z", labelCol="label", regParam=0.01, maxIter=200),
+        "tree_gini": DecisionTreeClassifier(featuresCol="z", labelCol="label", maxDepth=4, impurity="gini", seed=3),
+        "tree_entropy": DecisionTreeClassifier(featuresCol="z", labelCol="label", maxDepth=4, impurity="entropy",
+                                               seed=3),
+        "one_vs_rest_logistic": OneVsRest(featuresCol="z", labelCol="label",
+                                          classifier=LogisticRegression(regParam=0.01, maxIter=200)),
+        "mlp": MultilayerPerceptronClassifier(featuresCol="z", labelCol="label", layers=[n_features, 8, 2],
+                                              maxIter=200, seed=7),
+    }
+
+
+def classifier_comparison(df: DataFrame, path: str) -> DataFrame:
+    """Fit each classical learner on a 75% split (features z-scored with training statistics),
+    save and reload each fitted pipeline, and report held-out metrics of the reloaded model."""
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.feature import StandardScaler
+    feats = [c for c in df.columns if c not in ("patient_id", "outcome")]
+    rows = df.select("patient_id", F.col("outcome").cast("double").alias("label"),
+                     *[F.col(c).cast("double").alias(c) for c in feats])
+    train, test = split_by_hash(rows, "classifier-comparison", 0.75)
+    out = None
+    for name, est in classifier_candidates(len(feats)).items():
+        pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="x"),
+                                StandardScaler(inputCol="x", outputCol="z", withMean=True, withStd=True), est])
+        model_path = f"{path}/{name}"
+        pipe.fit(train).write().overwrite().save(model_path)
+        pred = PipelineModel.load(model_path).transform(test)
+        m = confusion_metrics(pred.withColumn("_p", F.col("prediction")), [], "label", "_p", 0.5, zero=0.0)
+        m = m.select(F.lit(name).alias("model"), "n", "accuracy", F.col("ppv").alias("precision"),
+                     F.col("sensitivity").alias("recall"), "specificity", "f1", "mcc")
+        out = m if out is None else out.unionByName(m)
+    return out
+
+
+def trial_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out metrics of logistic regression, a linear SVM, decision trees, one-vs-rest and a small
+    perceptron network predicting trial outcome, each scored after a save and reload."""
+    d = complete(trial(spark, data_dir))
+    return classifier_comparison(d, work_dir(spark, "trial_classifier_comparison"))
