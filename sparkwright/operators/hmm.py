@@ -72,3 +72,46 @@ def sequence_loglik(df: DataFrame, key: str, seq: str, alphabet: str, start: np.
 
     return df.select(key, seq).mapInPandas(
         score, f"{key} {key_type}, length int, loglik_forward double, loglik_backward double")
+
+
+def viterbi(codes: np.ndarray, lengths: np.ndarray, start: np.ndarray, trans: np.ndarray,
+            emit: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Most likely state path of each padded sequence and its log-probability (log-space Viterbi).
+    Ties keep the lowest state index."""
+    n, width = codes.shape
+    with np.errstate(divide="ignore"):
+        ls, lt, le = np.log(start), np.log(trans), np.log(emit)
+    score = ls[None, :] + le[:, codes[:, 0]].T
+    back = np.zeros((n, width, len(start)), dtype=np.int32)
+    for t in range(1, width):
+        cand = score[:, :, None] + lt[None, :, :]
+        arg = cand.argmax(1)
+        nxt = np.take_along_axis(cand, arg[:, None, :], 1)[:, 0, :] + le[:, codes[:, t]].T
+        live = (t < lengths)[:, None]
+        back[:, t, :] = np.where(live, arg, 0)
+        score = np.where(live, nxt, score)
+    best = score.argmax(1)
+    paths = []
+    for i in range(n):
+        path = np.zeros(lengths[i], dtype=np.int32)
+        path[-1] = best[i]
+        for t in range(lengths[i] - 1, 0, -1):
+            path[t - 1] = back[i, t, path[t]]
+        paths.append(path)
+    return paths, score[np.arange(n), best]
+
+
+def decode_states(df: DataFrame, key: str, seq: str, alphabet: str, start: np.ndarray, trans: np.ndarray,
+                  emit: np.ndarray) -> DataFrame:
+    """(key, states, log_prob): the most likely hidden state of every symbol, per row."""
+    key_type = dict(df.dtypes)[key]
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if len(b) == 0:
+                continue
+            codes, lengths = _encode(b[seq], alphabet)
+            paths, lp = viterbi(codes, lengths, start, trans, emit)
+            yield pd.DataFrame({key: b[key], "states": [p.tolist() for p in paths], "log_prob": lp})
+
+    return df.select(key, seq).mapInPandas(decode, f"{key} {key_type}, states array<int>, log_prob double")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkwright.operators.concordance import _levels, dominance_counts
-from sparkwright.operators.hmm import forward_backward_loglik
+from sparkwright.operators.hmm import forward_backward_loglik, viterbi
 from sparkwright.operators.survival import cox_fit
 from sparkwright.operators.treatment import (
     absolute_risk_reduction, benefit_by_quantile, c_for_benefit, match_pairs,
@@ -315,3 +315,35 @@ def test_hmm_job_covers_every_sequence(spark, odd_dir):
 def test_treatment_effect_evaluation_bounds(spark, request, which):
     out = trial.treatment_effect_evaluation(spark, request.getfixturevalue(which)).toPandas()
     assert out.patient_id.is_unique and out.benefit.between(-1, 1).all()
+
+
+def test_viterbi_matches_path_enumeration():
+    rng = np.random.default_rng(2)
+    k, a = 3, 4
+    start = rng.dirichlet(np.ones(k))
+    trans = rng.dirichlet(np.ones(k), size=k)
+    emit = rng.dirichlet(np.ones(a), size=k)
+    seqs = [[0, 3, 1, 2], [2, 2], [1, 0, 3, 3, 0], [3]]
+    width = max(map(len, seqs))
+    codes = np.zeros((len(seqs), width), dtype=int)
+    for i, s in enumerate(seqs):
+        codes[i, : len(s)] = s
+    paths, lp = viterbi(codes, np.array(list(map(len, seqs))), start, trans, emit)
+    for i, s in enumerate(seqs):
+        best, best_p = None, -1.0
+        for path in itertools.product(range(k), repeat=len(s)):
+            p = start[path[0]] * emit[path[0], s[0]]
+            for t in range(1, len(s)):
+                p *= trans[path[t - 1], path[t]] * emit[path[t], s[t]]
+            if p > best_p:
+                best, best_p = path, p
+        assert list(paths[i]) == list(best) and math.isclose(lp[i], math.log(best_p), rel_tol=1e-10)
+
+
+def test_hmm_decode_job(spark, small_dir):
+    from sparkwright.plans import proteins
+    out = proteins.protein_hmm_decode(spark, small_dir).toPandas()
+    seqs = read_table(spark, small_dir, "protein_domains").toPandas().set_index("seq_id").sequence
+    assert len(out) == len(seqs)
+    for r in out.head(30).itertuples():
+        assert len(r.states) == len(seqs[r.seq_id]) and list(r.states) == sorted(r.states)
