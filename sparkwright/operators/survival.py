@@ -152,3 +152,29 @@ def cox_fit(df: DataFrame, time: str, event: str, covariates: Sequence[str], max
     spark = df.sparkSession
     rows = [(c, float(b), float(s), float(np.exp(b))) for c, b, s in zip(cov, beta, se)]
     return spark.createDataFrame(rows, "covariate string, coef double, se double, hazard_ratio double")
+
+
+def cox_baseline(df: DataFrame, time: str, event: str, covariates: Sequence[str], coefs: dict[str, float],
+                 means: dict[str, float]) -> DataFrame:
+    """Breslow baseline cumulative hazard (time, baseline_hazard) at each event time, for
+    covariates centred at ``means``: H0(t) = sum over event times u <= t of d(u) / sum_{T >= u} exp(b.x)."""
+    eta = sum((F.col(c) - F.lit(means[c])) * F.lit(coefs[c]) for c in covariates)
+    per_time = df.groupBy(F.col(time).cast("double").alias("t")).agg(
+        F.sum(F.exp(eta)).alias("_w"), F.sum(F.col(event).cast("long")).alias("_d"))
+    risk = running_totals(per_time, [], "t", ["_w"], descending=True)
+    steps = risk.where(F.col("_d") > 0).select("t", (F.col("_d") / F.col("cum__w")).alias("_h"))
+    return running_totals(steps, [], "t", ["_h"]).select(F.col("t").alias("time"),
+                                                         F.col("cum__h").alias("baseline_hazard"))
+
+
+def cox_curves(baseline: DataFrame, coefs: dict[str, float], means: dict[str, float],
+               profiles: DataFrame) -> DataFrame:
+    """Survival S(t | x) = exp(-H0(t) exp(b.(x - mean))) for each profile row at each baseline time.
+
+    ``profiles`` has a ``profile`` key and one column per covariate; it is a
+    short list of covariate settings, so it is broadcast.
+    """
+    eta = sum((F.col(c) - F.lit(means[c])) * F.lit(coefs[c]) for c in coefs)
+    prof = profiles.select("profile", F.exp(eta).alias("_r"))
+    return baseline.crossJoin(F.broadcast(prof)).select(
+        "profile", "time", F.exp(-F.col("baseline_hazard") * F.col("_r")).alias("survival"))

@@ -347,3 +347,24 @@ def test_hmm_decode_job(spark, small_dir):
     assert len(out) == len(seqs)
     for r in out.head(30).itertuples():
         assert len(r.states) == len(seqs[r.seq_id]) and list(r.states) == sorted(r.states)
+
+
+def test_cox_curves_match_breslow(spark, small_dir):
+    from sparkwright.operators.survival import cox_baseline
+    d = survival.cox_design(survival.cohort(spark, small_dir)).toPandas()
+    cols = survival.COX_COVARIATES
+    coefs = {c: 0.01 * (i + 1) for i, c in enumerate(cols)}
+    means = {c: float(d[c].mean()) for c in cols}
+    got = cox_baseline(spark.createDataFrame(d), "time_days", "event", cols, coefs, means).toPandas()
+    w = np.exp(sum((d[c] - means[c]) * coefs[c] for c in cols))
+    h, want = 0.0, {}
+    for t in sorted(d.loc[d.event == 1, "time_days"].unique()):
+        h += (d.time_days.eq(t) & d.event.eq(1)).sum() / w[d.time_days >= t].sum()
+        want[t] = h
+    assert len(got) == len(want)
+    for r in got.itertuples():
+        assert math.isclose(r.baseline_hazard, want[r.time], rel_tol=1e-9)
+    curves = survival.survival_cox_curves(spark, small_dir).toPandas()
+    assert set(curves.stage) == {1, 2, 3, 4} and curves.survival.between(0, 1).all()
+    for _, g in curves.groupby("stage"):
+        assert g.sort_values("time").survival.is_monotonic_decreasing
