@@ -301,7 +301,7 @@ def nested_cv(rows: DataFrame, feats: list[str], path: str) -> DataFrame:
     weight = F.when(F.col("outcome") == 1, F.greatest(F.lit(1.0), (F.col("_n") - F.col("_npos")) / F.col("_npos"))) \
         .otherwise(F.greatest(F.lit(1.0), F.col("_npos") / (F.col("_n") - F.col("_npos"))))
     train = stacked.join(F.broadcast(stats), "_fit").select("_fit", *_zscore(feats), "outcome", weight.alias("_w"), "_l2")
-    coefs = grouped_logistic_fit(train, "_fit", feats, "outcome", "_w", "_l2")
+    coefs = grouped_logistic_fit(train, "_fit", feats, "outcome", "_w", "_l2", max_iter=15, tol=1e-6)
     parts = F.split("_fit", ":")
     coefs = coefs.join(F.broadcast(stats), "_fit").select(
         "*", parts[0].cast("int").alias("_o"), parts[1].cast("int").alias("_i"), parts[2].cast("int").alias("_g"))

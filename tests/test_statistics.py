@@ -368,3 +368,20 @@ def test_cox_curves_match_breslow(spark, small_dir):
     assert set(curves.stage) == {1, 2, 3, 4} and curves.survival.between(0, 1).all()
     for _, g in curves.groupby("stage"):
         assert g.sort_values("time").survival.is_monotonic_decreasing
+
+
+def test_feature_preparation(spark):
+    from sparkwright.operators.features import class_weights, discretise, label_encode, one_hot
+    # Made-up rows with a null and a repeated level.
+    pdf = pd.DataFrame({"k": ["b", "a", "c", None, "a"], "x": [0.0, 1.0, 2.5, 4.0, 10.0], "y": [1, 0, 0, 0, 1]})
+    df = spark.createDataFrame(pdf, "k string, x double, y int")
+    codes = label_encode(df, "k").toPandas().set_index("x").k_code
+    assert [codes[v] for v in (0.0, 1.0, 2.5, 10.0)] == [1, 0, 2, 0] and pd.isna(codes[4.0])
+    oh = one_hot(df, ["k"]).toPandas().set_index("x")
+    assert "k_a" not in oh and list(oh.loc[2.5, ["k_b", "k_c"]]) == [0.0, 1.0] and oh.loc[4.0, ["k_b"]].isna().all()
+    cuts = discretise(df, "x", "cuts", [1.0, 4.0]).toPandas().set_index("x").x_bin.to_dict()
+    assert cuts == {0.0: 0, 1.0: 1, 2.5: 1, 4.0: 2, 10.0: 2}
+    width = discretise(df, "x", "width", 2).toPandas().set_index("x").x_bin.to_dict()
+    assert width == {0.0: 0, 1.0: 0, 2.5: 0, 4.0: 0, 10.0: 1}
+    w = class_weights(df, "y").toPandas().set_index("y").weight.to_dict()
+    assert math.isclose(w[0], 5 / (2 * 3)) and math.isclose(w[1], 5 / (2 * 2))
