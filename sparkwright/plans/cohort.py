@@ -222,6 +222,7 @@ def lloyd_refine(x: DataFrame, cols: list[str], centres: np.ndarray, max_iter: i
         if np.array_equal(new, centres):
             break
         centres = new
+    x.unpersist()
     return assign, centres
 
 

@@ -111,4 +111,7 @@ def complaint_relief_permutation_importance(spark: SparkSession, data_dir: str)
     """How much the relief model's held-out AUC drops when each input column is shuffled."""
     train, test = split(narrated(spark, data_dir))
     model = fit_relief_model(train)
-    return permutation_importance(model, test.cache(), "complaint_id", "relief", INPUTS)
+    test = test.cache()
+    out = permutation_importance(model, test, "complaint_id", "relief", INPUTS)
+    test.unpersist()
+    return out

@@ -21,6 +21,7 @@ from sparkwright.functions.columns import hash_unit
 from sparkwright.operators.boosting import adaboost_stumps
 from sparkwright.operators.evaluation import c_index, confusion_metrics
 from sparkwright.operators.linear import grouped_logistic_fit, linear_predictor
+from sparkwright.operators.ordering import global_row_number
 from sparkwright.operators.sampling import smote, stratified_folds
 from sparkwright.operators.treatment import (
     absolute_risk_reduction, arr_by_risk_bins, benefit_by_quantile, c_for_benefit, match_pairs,
@@ -254,15 +255,25 @@ def trial_adaboost_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
 L2_GRID = [0.0, 1.0, 10.0]
 
 
-def cv_folds(rows: DataFrame, outer_k: int = 5, inner_k: int = 5) -> DataFrame:
+def cv_folds(rows: DataFrame, outer_k: int = 5, inner_k: int = 5, seed: int = 101) -> DataFrame:
     """Rows with their outer fold and, for each outer fold o they train in, an inner fold
-    ``inner_o`` (null inside fold o), all stratified by outcome; checkpointed once."""
-    outer = stratified_folds(rows, "patient_id", "outcome", outer_k, seed=101)
-    out = rows.join(outer, "patient_id")
-    for o in range(outer_k):
-        part = stratified_folds(out.where(F.col("fold") != o), "patient_id", "outcome", inner_k, seed=200 + o)
-        out = out.join(part.withColumnRenamed("fold", f"inner_{o}"), "patient_id", "left")
-    return out.checkpoint()
+    ``inner_o`` (null inside fold o), all stratified by outcome.
+
+    Inner folds of all outer splits come from one ranking: every row is listed
+    once per outer training set it belongs to and ranked within (outer split,
+    outcome) in a seeded order; rank mod k is the inner fold.
+    """
+    outer = stratified_folds(rows, "patient_id", "outcome", outer_k, seed=seed)
+    base = rows.join(outer, "patient_id").checkpoint()
+    member = F.filter(F.array(*[F.lit(o) for o in range(outer_k)]), lambda o: o != F.col("fold"))
+    memb = base.select("patient_id", "outcome", F.explode(member).alias("_o"))
+    memb = memb.withColumn("_u", hash_unit(seed + 1, "_o", "patient_id"))
+    ranked = global_row_number(memb, [F.col("_u"), F.col("patient_id")], F.floor(F.col("_u") * 64),
+                               by=["_o", "outcome"], name="_r")
+    inner = ranked.select("patient_id", "_o", (F.col("_r") % inner_k).cast("int").alias("_inner"))
+    wide = inner.groupBy("patient_id").pivot("_o", list(range(outer_k))).agg(F.first("_inner"))
+    wide = wide.select("patient_id", *[F.col(str(o)).alias(f"inner_{o}") for o in range(outer_k)])
+    return base.join(wide, "patient_id", "left").checkpoint()
 
 
 def stacked_fits(folds: DataFrame, feats: list[str], outer_k: int = 5, inner_k: int = 5) -> DataFrame:
