@@ -46,11 +46,14 @@ def running_totals(
     descending: bool = False,
     buckets: int = DEFAULT_BUCKETS,
     prefix: str = "cum_",
+    bucket: str | None = None,
 ) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the same ``by`` group whose ``order``
     value is at or before this row's (ties included), ascending or descending.
 
-    Rows with a null ``order`` get null totals and are not counted.
+    Rows with a null ``order`` get null totals and are not counted. ``bucket`` names a
+    precomputed bucket column (non-decreasing along the order, ties in one bucket) for
+    callers that total the same keys repeatedly; it is then kept in the output.
     """
     by = list(by)
     key = "_rt_key"
@@ -59,8 +62,11 @@ def running_totals(
     grp = ["_rt_grp"] if by else []
     if by:
         d = d.withColumn("_rt_grp", F.to_json(F.struct(*[F.col(b) for b in by])))
-    d, bucket = _bucket_bounds(d, grp, key, buckets)
-    d = d.withColumn("_rt_bk", bucket)
+    if bucket is None:
+        d, bucket_expr = _bucket_bounds(d, grp, key, buckets)
+    else:
+        bucket_expr = F.col(bucket)
+    d = d.withColumn("_rt_bk", bucket_expr)
     if "_bounds" in d.columns:
         d = d.drop("_bounds")
     valid = d.where(F.col(key).isNotNull())

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.functions.columns import erfc
-from sparkwright.operators.ordering import running_totals
+from sparkwright.operators.ordering import DEFAULT_BUCKETS, _bucket_bounds, running_totals
 
 
 def kaplan_meier(df: DataFrame, time: str, event: str, by: Sequence[str] = ()) -> DataFrame:
@@ -109,7 +109,10 @@ def cox_fit(df: DataFrame, time: str, event: str, covariates: Sequence[str], max
     k = len(cov)
     means = df.agg(*[F.avg(c).alias(c) for c in cov]).first()
     x = df.select(F.col(time).cast("double").alias("t"), F.col(event).cast("int").alias("e"),
-                  *[(F.col(c) - F.lit(means[c])).alias(c) for c in cov]).cache()
+                  *[(F.col(c) - F.lit(means[c])).alias(c) for c in cov])
+    # Time buckets for the risk-set suffix sums are fixed across Newton steps; find them once.
+    x, time_bucket = _bucket_bounds(x.withColumn("_negt", -F.col("t")), [], "_negt", DEFAULT_BUCKETS)
+    x = x.withColumn("_tb", time_bucket).drop("_negt").cache()
     beta = np.zeros(k)
     info = np.eye(k)
     for _ in range(max_iter):
@@ -124,9 +127,9 @@ def cox_fit(df: DataFrame, time: str, event: str, covariates: Sequence[str], max
         aggs += [F.sum(w * F.col(cov[i]) * F.col(cov[j])).alias(f"s2_{i}_{j}") for i, j in pairs]
         aggs += [F.sum(F.when(F.col("e") == 1, w * F.col(cov[i]) * F.col(cov[j])).otherwise(0.0)).alias(f"e2_{i}_{j}")
                  for i, j in pairs]
-        per_time = x.groupBy("t").agg(*aggs)
+        per_time = x.groupBy("t", "_tb").agg(*aggs)
         sum_cols = ["s0"] + [f"s1_{i}" for i in range(k)] + [f"s2_{i}_{j}" for i, j in pairs]
-        risk = running_totals(per_time, [], "t", sum_cols, descending=True)
+        risk = running_totals(per_time, [], "t", sum_cols, descending=True, bucket="_tb")
         # Efron: the d tied events at a time see the risk set minus l/d of their own weight.
         ev = risk.where(F.col("d") > 0).withColumn("_l", F.explode(F.sequence(F.lit(0), F.col("d") - 1)))
         f = F.col("_l") / F.col("d")
