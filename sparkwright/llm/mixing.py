@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sparkwright.llm.rows import WORD, documents, fresh, null_safe, saved
 
 MAX_REPEATS = 3
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_BUCKET = 8_000
 
 
 def ranked_schedule(docs: DataFrame) -> DataFrame:
