@@ -33,10 +33,11 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _U(32))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, longest: int = 2**31) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, ends): a hash for each word of all texts, and where each text's words end.
 
-    Words are runs of bytes other than ASCII white space, with A-Z lower-cased; null is empty.
+    Words are runs of bytes other than ASCII white space, with A-Z lower-cased; null is empty. Runs of
+    more than ``longest`` bytes are cut into words of that length.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -54,6 +55,9 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, _U), np.zeros(len(texts), np.int64)
     data, inside = data[starts[0]:], inside[starts[0]:]
     place = np.arange(len(data)) - np.repeat(starts - starts[0], np.diff(np.append(starts - starts[0], len(data))))
+    if len(place) and place[inside].max() >= longest:
+        place %= longest
+        starts = np.flatnonzero(inside & (place == 0)) + starts[0]
     powers = np.full(int(place.max()) + 1, _BASE)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
