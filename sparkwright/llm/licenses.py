@@ -71,7 +71,9 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, dice: floa
 
     # a line of more words than the longest notice allows isn't even split: it has at least that many gaps
     lines = F.filter(F.split("text", r"[\r\n]+"), lambda l: F.length(l) - F.length(F.translate(l, " ", "")) <= 2 * longest)
-    candidates = F.transform(lines, lambda l: F.struct(l.alias("text"), _bigrams(_words(l)).alias("bigrams")))
+    # one step for each value that the next one uses more than once
+    worded = F.filter(F.transform(lines, lambda l: F.struct(l.alias("text"), _words(l).alias("words"))), lambda l: F.size(l["words"]) > 1)
+    candidates = F.transform(worded, lambda l: F.struct(l["text"].alias("text"), _bigrams(l["words"]).alias("bigrams")))
     hit = F.array_max(F.transform(candidates, best))
     return docs.select("doc_id", F.inline(F.array(hit))).select("doc_id", "license", "dice", "notice")  # evaluated once for all three
 
