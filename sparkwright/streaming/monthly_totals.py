@@ -28,19 +28,28 @@ from sparkwright.sources.tables import SCHEMAS
 KEY = ["date_block_num", "shop_id"]
 
 
-def stream_path(path: str) -> str:
+def _found(spark: SparkSession, path: str):
+    """The status of a path in whatever file system holds it, or None."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(place) if files.exists(place) else None
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
     """A file stream reads folders or globs; a single file is named by a one-entry glob."""
-    if os.path.isfile(path):
+    status = None if any(c in path for c in "*?{[") else _found(spark, path)
+    if status is not None and status.isFile():
         folder, name = os.path.split(path)
         return os.path.join(folder, "{" + name + "}")
     return path
 
 
-def receipt_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def receipt_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Receipts as a stream of Parquet files below ``source`` (a folder, a glob or one file)."""
-    source = stream_path(source)
-    return (spark.readStream.schema(SCHEMAS["shop_item_daily"]).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+    reader = spark.readStream.schema(SCHEMAS["shop_item_daily"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(spark, source))
 
 
 def running_totals_per_shop(receipts: DataFrame) -> DataFrame:
@@ -55,8 +64,8 @@ def _upsert(table: str):
     return write
 
 
-def run_monthly_totals(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Process every receipt file that has arrived, in batches of ``files_per_batch``, then stop.
+def run_monthly_totals(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> None:
+    """Process every receipt file that has arrived, at most ``files_per_batch`` at a time if given, then stop.
 
     Calling it again with the same checkpoint continues with the files that
     arrived since, on top of the saved state.
@@ -70,7 +79,7 @@ def run_monthly_totals(spark: SparkSession, source: str, table: str, checkpoint:
 def current_totals(spark: SparkSession, table: str) -> DataFrame:
     """The upserted table: per (month, shop), the totals written by the latest batch."""
     schema = "date_block_num int, shop_id bigint, units double, revenue double, batch_id long"
-    if not os.path.isdir(table.replace("file:", "")):
+    if _found(spark, table) is None:
         return spark.createDataFrame([], schema).drop("batch_id")
     rows = spark.read.schema(schema.replace(", batch_id long", "")).parquet(table).withColumn(
         "batch_id", F.col("batch_id").cast("long"))

@@ -106,3 +106,16 @@ def test_tree_risk_picks_one(spark, small_dir):
 def test_hazard_forest_ranks_patients(spark, mid_dir):
     scored = cohort_models.survival_hazard_forest(spark, mid_dir)
     assert harrell_c(scored, "time_days", "event", "relative_hazard").first()["c"] > 0.6
+
+
+def test_every_request_has_one_feature_row(spark, small_dir):
+    matrix = forecast.sales_feature_matrix(spark, small_dir).where("date_block_num = 34")
+    requests = spark.read.parquet(f"{small_dir}/forecast_requests.parquet")
+    assert matrix.count() == requests.count() == matrix.select("ID").distinct().count()
+
+
+def test_product_without_pairs_keeps_its_row(spark, small_dir):
+    reports = spark.read.parquet(f"{small_dir}/stock_reports.parquet")
+    first = reports.orderBy("year", "month").limit(1)
+    row = stock.lag_correlation(first).first()
+    assert row["pairs"] == 0 and row["r"] is None
