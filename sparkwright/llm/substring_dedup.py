@@ -121,7 +121,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     links = held.where(100 * common >= PERCENT * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
     near = components(links).toDF("passage", "group_id")
     placed = found.select("doc_id", "first_word", "words", "passage").join(near, "passage", "left").withColumn("group_id", F.coalesce("group_id", "passage"))
-    placed = saved(placed.drop("passage"))
+    placed = placed.drop("passage")
     groups = placed.groupBy("group_id").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("places"), F.min(place).alias("keep")).where("low != high")
     return placed.join(groups, "group_id").select("doc_id", "first_word", "words", "group_id", "places", (place == F.col("keep")).alias("kept"))
