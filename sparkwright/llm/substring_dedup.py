@@ -11,6 +11,7 @@ one only, confirmed by exact Jaccard similarity and joined to components.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.llm.components import components
 from sparkwright.llm.rows import documents, saved
-from sparkwright.llm.word_hashes import mixed, text_slices, word_hashes
+from sparkwright.llm.word_hashes import TEXT_BYTES, mixed, text_slices, word_hashes
 
 MIN_WORDS = 10
 SHINGLE = 5
@@ -80,11 +81,19 @@ def _signed(docs: DataFrame) -> DataFrame:
 
 
 def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """passage and its distinct shingles, for ``wanted`` (doc_id, first_word, passage)."""
+    """passage and its distinct shingles, for ``wanted`` (doc_id, first_word, passage).
+
+    Texts meet their places in a shuffle, so they travel compressed.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            small = [zlib.compress(t.encode()) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(small, pa.binary())], ["doc_id", "packed"])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                rows, first, sizes, shingles, begins = passages(part.column("text"))
+            for part in text_slices(batch, "packed", TEXT_BYTES // 4):
+                rows, first, sizes, shingles, begins = passages(pa.array([zlib.decompress(t).decode() for t in part.column("packed").to_pylist()], pa.string()))
                 at = {(r, f): (b, b + n - SHINGLE + 1) for r, f, b, n in zip(rows.tolist(), first.tolist(), begins.tolist(), sizes.tolist())}
                 names, sets = [], []
                 for row, places in enumerate(part.column("places").to_pylist()):
@@ -96,8 +105,9 @@ def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     # a document lists each of its own passages at most once
     places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "passage")).alias("places"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(places, "doc_id")
-    return texts.select("text", "places").mapInArrow(read, "passage long, shingles array<long>").dropDuplicates(["passage"])
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null and text is not null")
+    packed = texts.mapInArrow(pack, "doc_id long, packed binary").join(places, "doc_id")
+    return packed.select("packed", "places").mapInArrow(read, "passage long, shingles array<long>").dropDuplicates(["passage"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
