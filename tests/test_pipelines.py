@@ -8,9 +8,10 @@ import tempfile
 import duckdb
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from oracle import duckdb_result, frames_match
-from sparkwright.plans import cohort, cohort_models, complaint_model, forecast, stock, stock_forecast
+from sparkwright.plans import cohort, cohort_models, complaint_model, forecast, sales, stock, stock_forecast
 from sparkwright.operators.evaluation import c_index
 from sparkwright.plans.survival import harrell_c
 from sparkwright.sources import read_table
@@ -119,3 +120,32 @@ def test_product_without_pairs_keeps_its_row(spark, small_dir):
     first = reports.orderBy("year", "month").limit(1)
     row = stock.lag_correlation(first).first()
     assert row["pairs"] == 0 and row["r"] is None
+
+
+def test_features_know_nothing_of_later_months(spark, small_dir):
+    receipts = read_table(spark, small_dir, "shop_item_daily")
+    later = F.col("date_block_num") >= 30
+    changed = receipts.withColumn("item_price", F.when(later, F.col("item_price") * 3 + 1).otherwise(F.col("item_price"))).withColumn(
+        "item_cnt_day", F.when(later, F.lit(9.0)).otherwise(F.col("item_cnt_day")))
+    dimensions = [read_table(spark, small_dir, t) for t in ("shops", "item_catalog", "item_categories")]
+
+    def features(rows):
+        clean = sales.clean_receipts(rows.where("item_price > 0 and item_price < 30000 and item_cnt_day < 1000"))
+        grid = sales.monthly_grid(clean).withColumn("ID", F.lit(None).cast("long"))
+        found = forecast.panel_features(grid, clean, *dimensions).where("date_block_num in (5, 30)")
+        return found.select(*sales.KEYS, *forecast.FEATURES).toPandas().sort_values(sales.KEYS, ignore_index=True)
+
+    before, after = features(receipts), features(changed)
+    assert len(before) and (before.item_enc > 0).any() and (before.price_trend != 0).any() and (before.delta_revenue_lag_1 != 0).any()
+    pd.testing.assert_frame_equal(before, after)
+
+
+def test_boosted_forecast_beats_simple_ones(spark, mid_dir):
+    got = forecast.sales_boosted_forecast(spark, mid_dir).toPandas()
+    grid = sales.sales_monthly_grid(spark, mid_dir).where("date_block_num <= 33").toPandas()
+    last, earlier = grid[grid.date_block_num == 33], grid[grid.date_block_num < 33]
+    assert len(got) == len(last) and got.prediction.between(0, 20).all()
+    repeat = got.merge(grid[grid.date_block_num == 32][["shop_id", "item_id", "item_cnt_month"]], on=["shop_id", "item_id"], how="left", suffixes=("", "_before"))
+    mse = lambda p: ((got.item_cnt_month - p) ** 2).mean()
+    assert mse(got.prediction) < mse(earlier.item_cnt_month.mean())
+    assert mse(got.prediction) < ((repeat.item_cnt_month - repeat.item_cnt_month_before.fillna(0)) ** 2).mean()
