@@ -9,17 +9,17 @@ arrive and must be counted; the state is one row per (month, shop), so it is
 bounded by the calendar and the shop list, not by the receipts.
 
 Exactly once: the checkpoint records which files each batch read and the
-state after it; a restarted query resumes from it. The upsert writes each
-batch's changed keys into a folder named by the batch id (overwritten if a
-batch is replayed), and the table view keeps, per key, the row of the latest
-batch, so no receipt is ever counted twice.
+state after it; a restarted query resumes from it. The upsert writes the
+table anew, one row per key, into a folder named by the batch (overwritten if
+the batch is replayed), so no receipt is ever counted twice. Readers take the
+latest complete version; a run removes its own older versions but one.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.session import work_dir
@@ -28,17 +28,19 @@ from sparkwright.sources.tables import SCHEMAS
 KEY = ["date_block_num", "shop_id"]
 
 
-def _found(spark: SparkSession, path: str):
-    """The status of a path in whatever file system holds it, or None."""
+SCHEMA = "date_block_num int, shop_id bigint, units double, revenue double"
+
+
+def _place(spark: SparkSession, path: str):
+    """A path and the file system that holds it."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return files.getFileStatus(place) if files.exists(place) else None
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A file stream reads folders or globs; a single file is named by a one-entry glob."""
-    status = None if any(c in path for c in "*?{[") else _found(spark, path)
-    if status is not None and status.isFile():
+    place, files = _place(spark, path)
+    if not any(c in path for c in "*?{[") and files.exists(place) and files.getFileStatus(place).isFile():
         folder, name = os.path.split(path)
         return os.path.join(folder, "{" + name + "}")
     return path
@@ -57,10 +59,31 @@ def running_totals_per_shop(receipts: DataFrame) -> DataFrame:
         F.sum("item_cnt_day").alias("units"), F.sum(F.col("item_price") * F.col("item_cnt_day")).alias("revenue"))
 
 
+def _version(table: str, batch_id: int) -> str:
+    return os.path.join(table, f"version={batch_id}")
+
+
+def complete_versions(spark: SparkSession, table: str) -> list[int]:
+    """The batches whose version of the table is completely written, oldest first."""
+    place, files = _place(spark, os.path.join(table, "version=*", "_SUCCESS"))
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in files.globStatus(place) or [])
+
+
 def _upsert(table: str):
+    made: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            os.path.join(table, f"batch_id={batch_id}"))
+        spark = batch.sparkSession
+        earlier = [v for v in complete_versions(spark, table) if v < batch_id]
+        rows = batch
+        if earlier:
+            old = spark.read.schema(SCHEMA).parquet(_version(table, earlier[-1]))
+            rows = old.join(batch.select(*KEY), [old[k].eqNullSafe(batch[k]) for k in KEY], "left_anti").unionByName(batch)
+        rows.write.mode("overwrite").parquet(_version(table, batch_id))
+        made.append(_version(table, batch_id))
+        while len(made) > 2:  # the last but one may still be being read
+            place, files = _place(spark, made.pop(0))
+            files.delete(place, True)
     return write
 
 
@@ -77,15 +100,9 @@ def run_monthly_totals(spark: SparkSession, source: str, table: str, checkpoint:
 
 
 def current_totals(spark: SparkSession, table: str) -> DataFrame:
-    """The upserted table: per (month, shop), the totals written by the latest batch."""
-    schema = "date_block_num int, shop_id bigint, units double, revenue double, batch_id long"
-    if _found(spark, table) is None:
-        return spark.createDataFrame([], schema).drop("batch_id")
-    rows = spark.read.schema(schema.replace(", batch_id long", "")).parquet(table).withColumn(
-        "batch_id", F.col("batch_id").cast("long"))
-    latest = Window.partitionBy(*KEY).orderBy(F.col("batch_id").desc())
-    # Each key's window holds one row per batch that changed it, bounded by the batch count.
-    return rows.withColumn("_r", F.row_number().over(latest)).where("_r = 1").select(*KEY, "units", "revenue")
+    """The upserted table: one row per month and shop."""
+    versions = complete_versions(spark, table)
+    return spark.read.schema(SCHEMA).parquet(_version(table, versions[-1])) if versions else spark.createDataFrame([], SCHEMA)
 
 
 def sales_monthly_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
