@@ -42,34 +42,3 @@ def clip(c: Column, lo: float | None = None, hi: float | None = None) -> Column:
     if hi is not None:
         out = F.when(out > hi, F.lit(hi)).otherwise(out)
     return F.when(c.isNull(), F.lit(None)).otherwise(out)
-
-
-# Chebyshev fit of the complementary error function (fractional error below 1.2e-7
-# for every x), as published in Numerical Recipes: coefficients of the polynomial in t.
-ERFC_COEFFICIENTS = (
-    -1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-    0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277,
-)
-
-
-def erfc(x: Column) -> Column:
-    """Complementary error function as a column expression."""
-    z = F.abs(x)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * z)
-    poly = F.lit(ERFC_COEFFICIENTS[-1])
-    for c in reversed(ERFC_COEFFICIENTS[:-1]):
-        poly = F.lit(c) + t * poly
-    ans = t * F.exp(-z * z + poly)
-    return F.when(x >= 0, ans).otherwise(F.lit(2.0) - ans)
-
-
-def erfc_sql(x: str) -> str:
-    """The same approximation as SQL text, for oracles in other engines."""
-    c = ERFC_COEFFICIENTS
-    poly = f"{c[-1]}"
-    for v in reversed(c[:-1]):
-        poly = f"({v} + t * {poly})"
-    t = f"(1.0 / (1.0 + 0.5 * abs({x})))"
-    body = poly.replace("t", t)
-    ans = f"({t} * exp(-abs({x}) * abs({x}) + {body}))"
-    return f"(CASE WHEN {x} >= 0 THEN {ans} ELSE 2.0 - {ans} END)"

@@ -32,13 +32,13 @@ def auc_table(df: DataFrame, by: Sequence[str], label: str, score: str) -> DataF
     by = list(by)
     counts = score_counts(df, by, label, score)
     cum = running_totals(counts, by, "score", ["neg"])
-    part = F.col("pos") * (F.col("cum_neg") - F.col("neg")) + F.lit(0.5) * F.col("pos") * F.col("neg")
+    part = F.col("pos").cast("double") * ((F.col("cum_neg") - F.col("neg")) + F.lit(0.5) * F.col("neg"))  # pairs overflow a long
     agg = cum.groupBy(*by).agg(
         F.first("P").alias("P"), F.first("N").alias("N"), F.sum(part).alias("_num")
     )
     return agg.select(
         *by, (F.col("P") + F.col("N")).cast("long").alias("rows"), F.col("P").cast("long").alias("positives"),
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_num") / (F.col("P") * F.col("N"))).alias("auc"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_num") / (F.col("P").cast("double") * F.col("N"))).alias("auc"),
     )
 
 
@@ -90,8 +90,8 @@ def confusion_metrics(df: DataFrame, by: Sequence[str], label: str, score: str,
         out = safe_div(num.cast("double"), den.cast("double"))
         return out if zero is None else F.coalesce(out, F.lit(float(zero)))
 
-    tp, tn, fp, fn = (F.col(c) for c in ("tp", "tn", "fp", "fn"))
-    mcc_den = F.sqrt(((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)).cast("double"))
+    tp, tn, fp, fn = (F.col(c).cast("double") for c in ("tp", "tn", "fp", "fn"))  # products of counts overflow a long
+    mcc_den = F.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))
     return agg.select(
         *by, "n", "tp", "tn", "fp", "fn", "prevalence",
         ratio(tp + tn, F.col("n")).alias("accuracy"), ratio(tp, tp + fn).alias("sensitivity"),

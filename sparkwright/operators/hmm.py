@@ -16,17 +16,33 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 
+#: Padded positions that a task works on at once.
+CELLS = 2_000_000
+
+
 def _encode(seqs: pd.Series, alphabet: str) -> tuple[np.ndarray, np.ndarray]:
-    index = {ch: i for i, ch in enumerate(alphabet)}
-    unknown = len(alphabet)
+    """(symbol numbers padded to the longest sequence, lengths); other symbols share the number after the last."""
     lengths = seqs.str.len().to_numpy()
-    width = int(lengths.max()) if len(lengths) else 0
-    codes = np.full((len(seqs), max(width, 1)), unknown, dtype=np.int64)
-    for r, s in enumerate(seqs):
-        codes[r, : len(s)] = [index.get(ch, unknown) for ch in s]
+    letters = np.array([ord(c) for c in alphabet])
+    table = np.full(letters.max() + 2, len(alphabet))
+    table[letters] = np.arange(len(alphabet))
+    symbols = np.frombuffer("".join(seqs).encode("utf-32-le"), np.uint32)
+    codes = np.full((len(seqs), max(lengths.max(), 1)), len(alphabet))
+    codes[np.arange(codes.shape[1]) < lengths[:, None]] = table[np.minimum(symbols, len(table) - 1)]
     return codes, lengths
 
 
+def _by_length(batches: Iterator[pd.DataFrame], seq: str) -> Iterator[pd.DataFrame]:
+    """The rows in parts of similar lengths, so that one long sequence doesn't pad all others."""
+    for batch in batches:
+        batch = batch.assign(**{seq: batch[seq].fillna("")})
+        batch = batch.iloc[np.argsort(-batch[seq].str.len().to_numpy(), kind="stable")]
+        while len(batch):
+            rows = max(1, CELLS // max(1, len(batch[seq].iloc[0])))
+            yield batch.iloc[:rows]
+            batch = batch.iloc[rows:]
+
+
 def forward_backward_loglik(codes: np.ndarray, lengths: np.ndarray, start: np.ndarray, trans: np.ndarray,
                             emit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-likelihood of each padded sequence by the scaled forward and by the scaled backward pass."""
@@ -62,9 +78,7 @@ def sequence_loglik(df: DataFrame, key: str, seq: str, alphabet: str, start: np.
     key_type = dict(df.dtypes)[key]
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            if len(b) == 0:
-                continue
+        for b in _by_length(batches, seq):
             codes, lengths = _encode(b[seq], alphabet)
             f, bk = forward_backward_loglik(codes, lengths, start, trans, emit)
             yield pd.DataFrame({key: b[key], "length": lengths.astype("int32"), "loglik_forward": f,
@@ -91,14 +105,11 @@ def viterbi(codes: np.ndarray, lengths: np.ndarray, start: np.ndarray, trans: np
         back[:, t, :] = np.where(live, arg, 0)
         score = np.where(live, nxt, score)
     best = score.argmax(1)
-    paths = []
-    for i in range(n):
-        path = np.zeros(lengths[i], dtype=np.int32)
-        path[-1] = best[i]
-        for t in range(lengths[i] - 1, 0, -1):
-            path[t - 1] = back[i, t, path[t]]
-        paths.append(path)
-    return paths, score[np.arange(n), best]
+    states, at = np.zeros((n, width), dtype=np.int32), best
+    for t in range(width - 1, -1, -1):
+        states[:, t] = at
+        at = np.where(t < lengths, back[np.arange(n), t, at], at)
+    return [path[:length] for path, length in zip(states, lengths)], score[np.arange(n), best]
 
 
 def decode_states(df: DataFrame, key: str, seq: str, alphabet: str, start: np.ndarray, trans: np.ndarray,
@@ -107,9 +118,7 @@ def decode_states(df: DataFrame, key: str, seq: str, alphabet: str, start: np.nd
     key_type = dict(df.dtypes)[key]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            if len(b) == 0:
-                continue
+        for b in _by_length(batches, seq):
             codes, lengths = _encode(b[seq], alphabet)
             paths, lp = viterbi(codes, lengths, start, trans, emit)
             yield pd.DataFrame({key: b[key], "states": [p.tolist() for p in paths], "log_prob": lp})

@@ -9,33 +9,39 @@ order values always share a bucket, so RANGE semantics (ties together) hold.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+#: One task sorts about so many rows; larger tables are cut into more buckets.
+ROWS_PER_BUCKET = 100_000
+MOST_BUCKETS = 10_000
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows; otherwise leave the join to Spark."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    return min(MOST_BUCKETS, max(1, math.ceil(rows / rows_per_bucket)))
 
 
-def _bucket_bounds(d: DataFrame, by: Sequence[str], key: str, buckets: int) -> tuple[DataFrame, Column]:
-    """Attach approximate quantile boundaries of ``key`` and return the bucket expression."""
-    probs = [i / buckets for i in range(1, buckets)]
-    if by:
-        bounds = d.groupBy(*by).agg(F.percentile_approx(key, probs, 10000).alias("_bounds"))
-        d = d.join(bounds, list(by), "left")
-        arr = F.col("_bounds")
-    else:
-        row = d.agg(F.percentile_approx(key, probs, 10000).alias("b")).first()
-        values = sorted(set(row["b"] or []))
-        arr = F.array(*[F.lit(float(v)) for v in values]) if values else F.array().cast("array<double>")
-    bucket = F.size(F.filter(arr, lambda b: b < F.col(key)))
-    return d, bucket
+def range_bucket(d: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
+    """A bucket number that never falls as ``key`` rises, with about ``rows_per_bucket`` rows of ``d`` in each.
+
+    The cuts are quantiles over all rows, so no group within the table has more rows in a bucket either.
+    """
+    buckets = bucket_count(d.count(), rows_per_bucket)
+    if buckets == 1:
+        return F.lit(0)
+    cuts = d.agg(F.percentile_approx(key, [i / buckets for i in range(1, buckets)], max(10_000, 10 * buckets))).first()[0]
+    cuts = sorted(set(cuts or []))
+    if not cuts:
+        return F.lit(0)
+    # the list is one folded literal, searched in two steps: every step-th cut first, then those after it
+    literal = lambda values: F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+    below = lambda values: F.size(F.filter(values, lambda cut: cut < F.col(key)))
+    step = math.isqrt(len(cuts))
+    passed = below(literal(cuts[step - 1::step])) * step
+    return passed + below(F.slice(literal(cuts), passed + 1, F.lit(step)))
 
 
 def running_totals(
@@ -44,7 +50,7 @@ def running_totals(
     order: str,
     cols: Sequence[str],
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
     prefix: str = "cum_",
     bucket: str | None = None,
 ) -> DataFrame:
@@ -62,20 +68,14 @@ def running_totals(
     grp = ["_rt_grp"] if by else []
     if by:
         d = d.withColumn("_rt_grp", F.to_json(F.struct(*[F.col(b) for b in by])))
-    if bucket is None:
-        d, bucket_expr = _bucket_bounds(d, grp, key, buckets)
-    else:
-        bucket_expr = F.col(bucket)
-    d = d.withColumn("_rt_bk", bucket_expr)
-    if "_bounds" in d.columns:
-        d = d.drop("_bounds")
+    d = d.withColumn("_rt_bk", range_bucket(d, key, rows_per_bucket) if bucket is None else F.col(bucket))
     valid = d.where(F.col(key).isNotNull())
     tot = valid.groupBy(*grp, "_rt_bk").agg(*[F.sum(c).alias(c) for c in cols])
     w_off = Window.partitionBy(*grp).orderBy("_rt_bk").rowsBetween(Window.unboundedPreceding, -1)
     offs = tot.select(
         *grp, "_rt_bk", *[F.coalesce(F.sum(c).over(w_off), F.lit(0)).alias(f"_off_{c}") for c in cols]
     )
-    d = d.join(offs, grp + ["_rt_bk"], "left")
+    d = d.join(offs if by else F.broadcast(offs), grp + ["_rt_bk"], "left")  # without groups, one row per bucket
     w = Window.partitionBy(*grp, "_rt_bk").orderBy(key).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     out = d
     for c in cols:
@@ -110,6 +110,15 @@ def global_row_number(
     return d.drop("_grn_bk", "_grn_off")
 
 
+def drawn_row_number(
+    df: DataFrame, draw: Column, ties: str, by: Sequence[str] = (), name: str = "rank", rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """0-based row number within ``by`` in the order of ``draw``, which is uniform in [0, 1), then ``ties``."""
+    buckets = bucket_count(df.count(), rows_per_bucket)
+    drawn = df.withColumn("_draw", draw)
+    return global_row_number(drawn, ["_draw", ties], F.floor(F.col("_draw") * buckets), by, name).drop("_draw")
+
+
 def grouped_quantiles(
     df: DataFrame,
     by: Sequence[str],

@@ -1,4 +1,4 @@
-"""Panel operators: period grids, exact-period lags, entity ages, group means.
+"""Panel operators: period grids and exact-period lags.
 
 A panel has entity key columns and an integer period. ``period_lag`` reads the
 value exactly k periods earlier (null across a gap) with a RANGE frame, so all
@@ -51,29 +51,6 @@ def panel_grid(
     return salted_right.join(salted_left, [period, "_salt"], "inner").select(period, a, b)
 
 
-def period_sum(fact: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    return fact.groupBy(*keys).agg(F.sum(value).alias(name))
-
-
-def entity_age(panel: DataFrame, period: str, key_sets: dict[str, Sequence[str]]) -> DataFrame:
-    """Periods since each entity (or entity pair) first appears in the panel."""
-    out = panel
-    for name, keys in key_sets.items():
-        first = panel.groupBy(*keys).agg(F.min(period).alias(f"_first_{name}"))
-        out = out.join(first, list(keys), "left")
-        out = out.withColumn(name, (F.col(period) - F.col(f"_first_{name}")).cast("int")).drop(f"_first_{name}")
-    return out
-
-
-def attach_group_mean(
-    df: DataFrame, keys: Sequence[str], value: str, name: str, fit_filter: Column | None = None
-) -> DataFrame:
-    """Mean of ``value`` per group, computed on rows passing ``fit_filter``, on every row."""
-    fit = df if fit_filter is None else df.where(fit_filter)
-    means = fit.groupBy(*keys).agg(F.avg(value).alias(name))
-    return df.join(means, list(keys), "left")
-
-
 def dense_periods(entities: DataFrame, period: str, lo: int, hi: int) -> DataFrame:
     """Every entity row repeated for each period lo..hi (an explode, not a join)."""
     return entities.withColumn(period, F.explode(F.sequence(F.lit(lo), F.lit(hi))))

@@ -8,14 +8,14 @@ times, never to the number of pairs of patients.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkwright.functions.columns import erfc
-from sparkwright.operators.ordering import DEFAULT_BUCKETS, _bucket_bounds, running_totals
+from sparkwright.operators.ordering import range_bucket, running_totals
 
 
 def kaplan_meier(df: DataFrame, time: str, event: str, by: Sequence[str] = ()) -> DataFrame:
@@ -91,8 +91,10 @@ def logrank_test(df: DataFrame, time: str, event: str, in_a) -> DataFrame:
     e = na * d / n
     v = F.when(n > 1, na * (n - na) * d * (n - d) / (n * n * (n - 1))).otherwise(F.lit(0.0))
     sums = risk.where(F.col("_d") > 0).agg(F.sum(da - e).alias("_o"), F.sum(v).alias("_v"))
-    chi2 = F.col("_o") * F.col("_o") / F.col("_v")
-    return sums.select(chi2.alias("chi2")).select("chi2", erfc(F.sqrt(F.col("chi2") / 2.0)).alias("p_value"))
+    row = sums.first()
+    chi2 = row["_o"] ** 2 / row["_v"] if row["_v"] else None
+    return df.sparkSession.createDataFrame(
+        [(chi2, None if chi2 is None else math.erfc(math.sqrt(chi2 / 2)))], "chi2 double, p_value double")
 
 
 def cox_fit(df: DataFrame, time: str, event: str, covariates: Sequence[str], max_iter: int = 50,
@@ -111,8 +113,8 @@ def cox_fit(df: DataFrame, time: str, event: str, covariates: Sequence[str], max
     x = df.select(F.col(time).cast("double").alias("t"), F.col(event).cast("int").alias("e"),
                   *[(F.col(c) - F.lit(means[c])).alias(c) for c in cov])
     # Time buckets for the risk-set suffix sums are fixed across Newton steps; find them once.
-    x, time_bucket = _bucket_bounds(x.withColumn("_negt", -F.col("t")), [], "_negt", DEFAULT_BUCKETS)
-    x = x.withColumn("_tb", time_bucket).drop("_negt").cache()
+    x = x.withColumn("_negt", -F.col("t"))
+    x = x.withColumn("_tb", range_bucket(x, "_negt")).drop("_negt").cache()
     beta = np.zeros(k)
     info = np.eye(k)
     for _ in range(max_iter):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwright.operators.ordering import _bucket_bounds, global_row_number, grouped_quantiles, running_totals
+from sparkwright.operators.ordering import drawn_row_number, global_row_number, grouped_quantiles, range_bucket, running_totals
 
 
 def absolute_risk_reduction(risk: Column, odds_ratio: float) -> Column:
@@ -68,11 +68,10 @@ def match_pairs(df: DataFrame, key: str, benefit: str, treated: str, outcome: st
                      F.xxhash64(F.col(key)).alias("_h"))
     sizes = {r["_t"]: r["n"] for r in arms.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
     m = min(sizes.get(True, 0), sizes.get(False, 0))
-    hb = F.floor((F.col("_h").cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64) * 64)
-    kept = global_row_number(arms, [F.col("_h"), F.col(key)], hb, by=["_t"], name="_hr").where(F.col("_hr") < m)
+    draw = (F.shiftright("_h", 11) + F.lit(2**52)) / F.lit(2.0**53)  # the hash as a number from 0 to 1
+    kept = drawn_row_number(arms, draw, key, ["_t"], "_hr").where(F.col("_hr") < m)
     kept = kept.withColumn("_bv", F.col(benefit).cast("double"))
-    kept, bucket = _bucket_bounds(kept, ["_t"], "_bv", 64)
-    ranked = global_row_number(kept, [F.col("_bv"), F.col(key)], bucket, by=["_t"], name="_br")
+    ranked = global_row_number(kept, ["_bv", key], range_bucket(kept, "_bv"), by=["_t"], name="_br")
     tr = ranked.where("_t").select("_br", F.col(benefit).alias("_bt"), F.col(outcome).alias("_ot"))
     co = ranked.where(~F.col("_t")).select("_br", F.col(benefit).alias("_bc"), F.col(outcome).alias("_oc"))
     pairs = tr.join(co, "_br")
@@ -89,8 +88,7 @@ def c_for_benefit(pairs: DataFrame) -> DataFrame:
     pairs of each lower level have a smaller prediction.
     """
     per = pairs.groupBy("predicted").agg(
-        F.count_if(F.col("observed") == -1).alias("a"), F.count_if(F.col("observed") == 0).alias("b"),
-        F.count_if(F.col("observed") == 1).alias("c"))
+        *[F.count_if(F.col("observed") == v).cast("double").alias(n) for v, n in ((-1, "a"), (0, "b"), (1, "c"))])
     cum = running_totals(per, [], "predicted", ["a", "b"])
     a, b, c = F.col("a"), F.col("b"), F.col("c")
     below_a, below_b = F.col("cum_a") - a, F.col("cum_b") - b

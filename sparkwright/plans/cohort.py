@@ -8,18 +8,22 @@ per-patient step is a projection, so the work scales with the cohort.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkwright.functions.columns import hash_unit
 from sparkwright.operators.cleaning import any_null
 from sparkwright.operators.evaluation import c_index
+from sparkwright.operators.linear import summed
 from sparkwright.operators.sampling import holdout_split
 from sparkwright.operators.profiling import describe_columns, missing_profile, unpivot_values
 from sparkwright.session import work_dir
@@ -197,33 +201,42 @@ def zscored(df: DataFrame, cols: list[str]) -> DataFrame:
     return comp.select("patient_id", *[((F.col(c) - st[f"m_{c}"]) / st[f"s_{c}"]).alias(c) for c in cols])
 
 
-def lloyd_refine(x: DataFrame, cols: list[str], centres: np.ndarray, max_iter: int = 300) -> tuple[DataFrame, np.ndarray]:
-    """Exact Lloyd iterations from given centres until assignments stop changing.
+def lloyd_refine(x: DataFrame, cols: list[str], centres: np.ndarray, max_iter: int = 1000) -> tuple[DataFrame, np.ndarray]:
+    """Exact Lloyd iterations from given centres until no row changes its cluster.
 
-    Centres are literals in the distance expression (k x d numbers), so each
-    iteration is one scan and one tiny aggregate.
+    An iteration is one scan that returns the sums of each cluster; ties go to the first centre.
     """
-    k = len(centres)
     x = x.cache()
-    assign = None
+    k = len(centres)
+
+    def nearest(points: np.ndarray, to: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        squares = ((points[:, None, :] - to) ** 2).sum(2)
+        return squares.argmin(1), np.sqrt(squares.min(1))
+
+    def step(before: np.ndarray | None, now: np.ndarray) -> np.ndarray:
+        """Per cluster: sums of its rows, their number, and how many were in another one before."""
+        def add(batch: pd.DataFrame) -> np.ndarray:
+            points = batch[cols].to_numpy(float)
+            at = nearest(points, now)[0]
+            moved = np.ones(len(at)) if before is None else nearest(points, before)[0] != at
+            return (np.eye(k)[at].T @ np.column_stack([points, np.ones(len(at)), moved])).ravel()
+        return summed(x, k * (len(cols) + 2), add).reshape(k, -1)
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            cluster, distance = nearest(batch[cols].to_numpy(float), centres)
+            yield batch.assign(cluster=cluster, distance=distance)
+
+    before = None
     for _ in range(max_iter):
-        d2 = [sum(((F.col(c) - F.lit(float(centres[j][i]))) ** 2 for i, c in enumerate(cols)), F.lit(0.0))
-              for j in range(k)]
-        best = F.lit(0)
-        best_d = d2[0]
-        for j in range(1, k):
-            best = F.when(d2[j] < best_d, F.lit(j)).otherwise(best)
-            best_d = F.least(best_d, d2[j])
-        assign = x.select("patient_id", *cols, best.alias("cluster"), F.sqrt(best_d).alias("distance"))
-        rows = assign.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-        new = centres.copy()
-        for r in rows:
-            new[r["cluster"]] = [r[c] for c in cols]
-        if np.array_equal(new, centres):
-            break
-        centres = new
-    x.unpersist()
-    return assign, centres
+        found = step(before, centres)
+        if not found[:, -1].any():
+            x.unpersist()
+            schema = T.StructType([*x.schema.fields, T.StructField("cluster", T.IntegerType()), T.StructField("distance", T.DoubleType())])
+            return x.mapInPandas(assign, schema), centres
+        sizes = found[:, -2:-1]
+        before, centres = centres, np.where(sizes > 0, found[:, :-2] / np.maximum(sizes, 1), centres)
+    raise ValueError(f"rows still change their cluster after {max_iter} iterations")
 
 
 def kmeans_clusters(df: DataFrame, cols: list[str], k: int = 4, seed: int = 11) -> tuple[DataFrame, np.ndarray]:

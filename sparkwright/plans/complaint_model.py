@@ -1,27 +1,28 @@
 """Relief classifier for narrated complaints, and permutation importance of its inputs.
 
 The model is an MLlib pipeline fitted on the training 80% only (so the
-vocabulary and IDF weights never see test text): word tokens of two or more
-letters, their bigrams, term counts over a vocabulary of frequent unigrams
-and bigrams, IDF weighting, and an L2-penalised logistic regression.
-Product, sub-product and company enter the text as words (nulls are skipped).
+vocabulary and IDF weights never see test text): counts of frequent words and
+word pairs of each field, IDF weighting, and an L2-penalised logistic
+regression. Null fields are skipped.
 """
 
 from __future__ import annotations
 
 import logging
+import math
+import random
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, NGram, RegexTokenizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions.columns import hash_unit
 from sparkwright.functions.text import mask_amounts
 from sparkwright.operators.evaluation import auc_table
-from sparkwright.operators.ordering import global_row_number
+from sparkwright.operators.ordering import drawn_row_number
 from sparkwright.plans.complaints import relief
 from sparkwright.session import work_dir
 from sparkwright.sources import read_table
@@ -36,20 +37,25 @@ def narrated(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("complaint_id", *INPUTS, relief().alias("relief"))
 
 
-def model_text(df: DataFrame) -> DataFrame:
-    text = F.concat_ws(" ", "product", "sub_product", "company", mask_amounts(F.col("narrative")))
-    return df.withColumn("text", text)
+def terms(*fields: Column) -> Column:
+    """Words of two or more letters of each field, and pairs of neighbours within a field. Null fields are skipped."""
+    def of(field: Column) -> Column:
+        words = F.regexp_extract_all(F.lower(field), F.lit(r"(?U)(\w{2,})"))
+        pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
+        return F.concat(words, F.filter(pairs, lambda p: p.contains(" ")))
+
+    return F.flatten(F.filter(F.array(*map(of, fields)), lambda found: found.isNotNull()))
+
+
+def field(name: str) -> Column:
+    return mask_amounts(F.col(name)) if name == "narrative" else F.col(name)
 
 
 def relief_pipeline(vocab: int = 2000, reg: float = 0.3) -> Pipeline:
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="words", pattern="(?U)\\w{2,}", gaps=False, toLowercase=True),
-        NGram(n=2, inputCol="words", outputCol="bigrams"),
-        SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__"),
         CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=vocab, minDF=2.0),
         IDF(inputCol="tf", outputCol="tfidf"),
-        VectorAssembler(inputCols=["tfidf"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100),
+        LogisticRegression(featuresCol="tfidf", labelCol="label", regParam=reg, maxIter=100),
     ])
 
 
@@ -58,13 +64,16 @@ def split(df: DataFrame, share: float = 0.8) -> tuple[DataFrame, DataFrame]:
     return df.where(u < share), df.where(u >= share)
 
 
+def model_rows(df: DataFrame) -> DataFrame:
+    return df.select("complaint_id", "relief", F.col("relief").cast("double").alias("label"), terms(*map(field, INPUTS)).alias("terms"))
+
+
 def fit_relief_model(train: DataFrame) -> PipelineModel:
-    return relief_pipeline().fit(model_text(train).withColumn("label", F.col("relief").cast("double")))
+    return relief_pipeline().fit(model_rows(train))
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    scored = model.transform(model_text(df).withColumn("label", F.col("relief").cast("double")))
-    return scored.select("complaint_id", "relief", vector_to_array("probability")[1].alias("score"))
+    return model.transform(model_rows(df)).select("complaint_id", "relief", vector_to_array("probability")[1].alias("score"))
 
 
 def complaint_relief_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,37 +90,52 @@ def complaint_relief_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
-def permute_column(df: DataFrame, key: str, col: str, seed: int) -> DataFrame:
-    """``df`` with ``col`` moved between rows by a seeded permutation (two rankings and an equi-join)."""
-    by_key = global_row_number(df.withColumn("_u0", hash_unit("order", key)), [F.col("_u0"), F.col(key)],
-                               F.floor(F.col("_u0") * 64), name="_i").drop("_u0")
-    by_hash = global_row_number(df.select(key, col).withColumn("_u", hash_unit(seed, key)),
-                                [F.col("_u"), F.col(key)], F.floor(F.col("_u") * 64), name="_i")
-    moved = by_hash.select("_i", F.col(col).alias("_moved"))
-    return by_key.join(moved, "_i").drop(col, "_i").withColumnRenamed("_moved", col)
-
-
-def permutation_importance(model: PipelineModel, test: DataFrame, key: str, label: str, features: list[str],
-                           reps: int = 3, seed: int = 31) -> DataFrame:
-    """Per feature: baseline AUC, mean AUC with that feature shuffled, and their difference."""
-    spark = test.sparkSession
-    base = auc_table(score(model, test), [], label, "score").first()["auc"]
-    rows = []
-    for f in features:
-        aucs = []
-        for r in range(reps):
-            shuffled = permute_column(test, key, f, seed * 1000 + r)
-            aucs.append(auc_table(score(model, shuffled), [], label, "score").first()["auc"])
-        mean = sum(aucs) / len(aucs)
-        rows.append((f, base, mean, base - mean))
-    return spark.createDataFrame(rows, "feature string, baseline_auc double, permuted_auc double, importance double")
+def field_parts(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """complaint_id, relief and what each input field adds to the log-odds.
+
+    The model is linear in its terms and no term spans two fields, so the parts and the model's
+    intercept sum to the log-odds of the whole complaint.
+    """
+    intercept = model.stages[-1].intercept
+    out = df.select("complaint_id", "relief", *INPUTS)
+    for name in INPUTS:
+        others = [c for c in out.columns if c != name]
+        scored = model.transform(out.select(*others, terms(field(name)).alias("terms")))
+        out = scored.select(*others, (vector_to_array("rawPrediction")[1] - intercept).alias(name))
+    return out
+
+
+def permutation_importance(parts: DataFrame, key: str, label: str, features: list[str], reps: int = 100, seed: int = 31) -> DataFrame:
+    """Per feature: baseline AUC, mean AUC over ``reps`` shuffles of that feature, and their difference.
+
+    ``parts`` has what each feature adds to the score. Rows are numbered once in a random order; shuffle r
+    gives row i the part of row (a_r i + b_r) mod n, which is a permutation as a_r has no factor in common
+    with n. All shuffles of all features are scored in one grouped pass over numbers.
+    """
+    spark = parts.sparkSession
+    rows = drawn_row_number(parts, hash_unit(seed, key), key, name="_i").select("_i", label, *features).checkpoint()
+    n = rows.count()
+    rng = random.Random(seed)
+    steps = []
+    for r in range(reps):
+        a = rng.randrange(1, min(max(n, 2), 2**20))
+        while math.gcd(a, max(n, 1)) > 1:
+            a += 1
+        steps.append((r, a, rng.randrange(max(n, 1))))
+    moves = F.broadcast(spark.createDataFrame(steps, "rep int, _times long, _plus long"))  # one row per shuffle
+    total = sum((F.col(f) for f in features), F.lit(0.0))
+    wanted = rows.select("_i", label, *[(total - F.col(f)).alias(f"_rest_{f}") for f in features]).crossJoin(moves).withColumn(
+        "_from", (F.col("_i") * F.col("_times") + F.col("_plus")) % max(n, 1)).drop("_i")
+    moved = wanted.join(rows.select(F.col("_i").alias("_from"), *features), "_from")
+    scores = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), (F.col(f"_rest_{f}") + F.col(f)).alias("score")) for f in features]))
+    shuffled = auc_table(moved.select("rep", label, scores.alias("_s")).select("rep", label, "_s.*"), ["feature", "rep"], label, "score")
+    base = auc_table(rows.select(label, total.alias("score")), [], label, "score").first()["auc"]
+    means = {r["feature"]: r["auc"] for r in shuffled.groupBy("feature").agg(F.avg("auc").alias("auc")).collect()}
+    found = [(f, base, means.get(f), None if base is None else base - means[f]) for f in features]
+    return spark.createDataFrame(found, "feature string, baseline_auc double, permuted_auc double, importance double")
 
 
 def complaint_relief_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the relief model's held-out AUC drops when each input column is shuffled."""
     train, test = split(narrated(spark, data_dir))
-    model = fit_relief_model(train)
-    test = test.cache()
-    out = permutation_importance(model, test, "complaint_id", "relief", INPUTS)
-    test.unpersist()
-    return out
+    return permutation_importance(field_parts(fit_relief_model(train), test), "complaint_id", "relief", INPUTS)

@@ -16,7 +16,7 @@ from sparkwright.operators.evaluation import (
     auc_table, calibration_bins, confusion_metrics, pr_points, roc_points,
 )
 from sparkwright.operators.linear import grouped_logistic_fit
-from sparkwright.operators.ordering import global_row_number, grouped_quantiles, running_totals
+from sparkwright.operators.ordering import drawn_row_number, grouped_quantiles, running_totals
 from sparkwright.sources import read_table
 from sparkwright.sources.tables import FINDINGS
 
@@ -104,9 +104,7 @@ def bootstrap_auc(long: DataFrame, reps: int = 100, size: int = 1000, seed: int
     replicate is a weighted table and its AUC comes from running totals.
     """
     spark = long.sparkSession
-    keyed = long.withColumn("_u", hash_unit(seed, "image_id", "finding"))
-    numbered = global_row_number(keyed, [F.col("_u"), F.col("image_id")], F.floor(F.col("_u") * 64),
-                                 by=["finding", "y"], name="idx")
+    numbered = drawn_row_number(long, hash_unit(seed, "image_id", "finding"), "image_id", ["finding", "y"], "idx")
     sizes = long.groupBy("finding", "y").agg(F.count(F.lit(1)).alias("n_c"))
     tot = sizes.groupBy("finding").agg(F.sum("n_c").alias("n_all"))
     plan = sizes.join(tot, "finding").withColumn("draws", F.floor(F.lit(size) * F.col("n_c") / F.col("n_all")).cast("long"))
@@ -146,7 +144,7 @@ def findings_platt_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     long = long_scores(scores(spark, data_dir))
     valid = long.where(F.col("split") == "valid").select("finding", "p", "y")
-    coefs = grouped_logistic_fit(valid, "finding", ["p"], "y", max_iter=100, tol=1e-12)
+    coefs = grouped_logistic_fit(valid, "finding", ["p"], "y", max_iter=100)
     test = long.where(F.col("split") == "test")
     # One coefficient row per finding, so the broadcast is bounded by the finding list.
     out = test.join(F.broadcast(coefs), "finding")

@@ -8,8 +8,8 @@ missing months as missing, not as neighbours.
 A training sample is (series, cutoff c, horizon h): features known at c (the
 value at c, means over the last 3 and 12 months, the number of reports in the
 last 12, the value 12 months before the target) and the value at c + h as
-target. One random forest over horizons 1-3 is fitted on cutoffs of the
-last year before the origin and applied at the origin.
+target. One random forest over horizons 1-3 is fitted on every cutoff whose
+target is known at the origin, and applied at the origin.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from sparkwright.sources import read_table
 FORECAST_YEAR = 2019
 FORECAST_MONTHS = (7, 8, 9)
 HORIZONS = (1, 2, 3)
-TRAIN_CUTOFFS = 12
 FEATURES = ["h", "y_c", "mean_3", "mean_12", "reports_12", "y_target_12", "target_month", "site_type_code"]
 
 
@@ -53,10 +52,10 @@ def cutoff_features(panel: DataFrame, origin: int) -> DataFrame:
     )
 
 
-def samples(feats: DataFrame, values: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def samples(feats: DataFrame, values: DataFrame) -> DataFrame:
     """Cross each (series, cutoff) with the horizons and attach the value 12 months before the target."""
     hs = F.explode(F.array(*[F.lit(h) for h in HORIZONS])).alias("h")
-    base = feats.join(cutoffs, "period").select("*", hs).withColumn("target", F.col("period") + F.col("h"))
+    base = feats.select("*", hs).withColumn("target", F.col("period") + F.col("h"))
     lagged = values.select(*PANEL_KEYS, (F.col("period") + 12).alias("target"), F.col("y").alias("y_target_12"))
     return base.join(lagged, PANEL_KEYS + ["target"], "left").withColumn(
         "target_month", (F.pmod(F.col("target") - 1, F.lit(12)) + 1).cast("double"))
@@ -75,9 +74,7 @@ def distribution_forecast(reports: DataFrame, sites: DataFrame) -> DataFrame:
         "site_type_code", F.dense_rank().over(Window.orderBy("site_type")).cast("double"))
     feats = cutoff_features(panel, origin).join(types, "site_code", "left").join(
         F.broadcast(type_codes), "site_type", "left")
-    cut_train = spark.range(origin - TRAIN_CUTOFFS - len(HORIZONS) + 1, origin).select(
-        F.col("id").cast("int").alias("period"))
-    train = samples(feats, values, cut_train).where(F.col("target") <= origin).join(
+    train = samples(feats.where(F.col("period") < origin), values).where(F.col("target") <= origin).join(
         values.select(*PANEL_KEYS, F.col("period").alias("target"), F.col("y").alias("label")),
         PANEL_KEYS + ["target"], "inner")
     filled = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in FEATURES]
@@ -85,8 +82,7 @@ def distribution_forecast(reports: DataFrame, sites: DataFrame) -> DataFrame:
     model = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=30, maxDepth=8, seed=29).fit(
         asm.transform(train.select(*filled, "label")))
     requested = cleaned.where(F.col("year") == FORECAST_YEAR).select(*PANEL_KEYS).distinct()
-    at_origin = spark.createDataFrame([(origin,)], "period int")
-    future = requested.join(samples(feats, values, at_origin), PANEL_KEYS, "left")
+    future = requested.join(samples(feats.where(F.col("period") == origin), values), PANEL_KEYS, "left")
     # Pairs without a report up to June still get a row; their features stay missing (-1).
     future = requested.crossJoin(spark.createDataFrame([(h,) for h in HORIZONS], "h int")).join(
         future.drop("period"), PANEL_KEYS + ["h"], "left")

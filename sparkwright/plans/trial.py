@@ -1,7 +1,7 @@
 """Randomised trial: arm summaries, treatment effect, benefit evaluation, folds, SMOTE,
 boosting and nested cross-validation.
 
-Outcome models are logistic regressions (MLlib, or the grouped Newton fitter
+Outcome models are logistic regressions (MLlib, or joint Newton steps
 when many fits share one pass) and random forests. Benefit evaluation reads
 the predicted benefit from a table, so any model's benefit can be scored.
 """
@@ -9,19 +9,22 @@ the predicted benefit from a table, so any model's benefit can be scored.
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.columns import hash_unit
 from sparkwright.operators.boosting import adaboost_stumps
 from sparkwright.operators.evaluation import c_index, confusion_metrics
-from sparkwright.operators.linear import grouped_logistic_fit, linear_predictor
-from sparkwright.operators.ordering import global_row_number
+from sparkwright.operators.linear import logistic, overlapping_logistic_fits
+from sparkwright.operators.ordering import drawn_row_number
 from sparkwright.operators.sampling import smote, stratified_folds
 from sparkwright.operators.treatment import (
     absolute_risk_reduction, arr_by_risk_bins, benefit_by_quantile, c_for_benefit, match_pairs,
@@ -252,117 +255,96 @@ def trial_adaboost_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- nested cross-validation ------------------------------------------------------------------------
 
-L2_GRID = [0.0, 1.0, 10.0]
+L2_GRID = [0.1, 1.0, 10.0]
+FOLDS = 5
 
 
-def cv_folds(rows: DataFrame, outer_k: int = 5, inner_k: int = 5, seed: int = 101) -> DataFrame:
-    """Rows with their outer fold and, for each outer fold o they train in, an inner fold
-    ``inner_o`` (null inside fold o), all stratified by outcome.
+def _left(n, fold: int):
+    """How many of the ranks 0 .. n-1 are left when every rank of a fold (rank mod FOLDS) is taken out."""
+    gone = (n - fold + FOLDS - 1) / FOLDS
+    return n - (F.floor(gone) if isinstance(n, Column) else math.floor(gone))
 
-    Inner folds of all outer splits come from one ranking: every row is listed
-    once per outer training set it belongs to and ranked within (outer split,
-    outcome) in a seeded order; rank mod k is the inner fold.
+
+def training_sets(rows: DataFrame, seed: int = 101) -> DataFrame:
+    """``rows`` with fold, inner (fold inside each other outer fold's training set) and copies.
+
+    ``copies`` says how often a row counts in each training set: all rows first, then for each outer fold
+    the rows outside it, then those less each of its inner folds. The rarer outcome is oversampled until
+    both are equally common; a row outside the training set counts 0 times. One random ranking within
+    each outcome decides everything: folds are ranks mod FOLDS, and the first ranks get the odd extra copy.
     """
-    outer = stratified_folds(rows, "patient_id", "outcome", outer_k, seed=seed)
-    base = rows.join(outer, "patient_id").checkpoint()
-    member = F.filter(F.array(*[F.lit(o) for o in range(outer_k)]), lambda o: o != F.col("fold"))
-    memb = base.select("patient_id", "outcome", F.explode(member).alias("_o"))
-    memb = memb.withColumn("_u", hash_unit(seed + 1, "_o", "patient_id"))
-    ranked = global_row_number(memb, [F.col("_u"), F.col("patient_id")], F.floor(F.col("_u") * 64),
-                               by=["_o", "outcome"], name="_r")
-    inner = ranked.select("patient_id", "_o", (F.col("_r") % inner_k).cast("int").alias("_inner"))
-    wide = inner.groupBy("patient_id").pivot("_o", list(range(outer_k))).agg(F.first("_inner"))
-    wide = wide.select("patient_id", *[F.col(str(o)).alias(f"inner_{o}") for o in range(outer_k)])
-    return base.join(wide, "patient_id", "left").checkpoint()
-
-
-def stacked_fits(folds: DataFrame, feats: list[str], outer_k: int = 5, inner_k: int = 5) -> DataFrame:
-    """Each training row once per fit it belongs to, as ``_o``, ``_i`` (-1 for the outer refit)
-    and ``_g`` (penalty index): one explode, no unions."""
-    fits = []
-    for o in range(outer_k):
-        in_outer_train = F.col("fold") != o
-        for i in range(inner_k):
-            fits.append(F.when(in_outer_train & (F.col(f"inner_{o}") != i),
-                               F.struct(F.lit(o).alias("_o"), F.lit(i).alias("_i"))))
-        fits.append(F.when(in_outer_train, F.struct(F.lit(o).alias("_o"), F.lit(-1).alias("_i"))))
-    member = F.filter(F.array(*fits), lambda x: x.isNotNull())
-    grid = F.array(*[F.struct(F.lit(g).alias("_g"), F.lit(float(v)).alias("_l2")) for g, v in enumerate(L2_GRID)])
-    return folds.select("patient_id", "outcome", *feats, F.explode(member).alias("_m")).select(
-        "patient_id", "outcome", *feats, "_m._o", "_m._i", F.explode(grid).alias("_p")
-    ).select("patient_id", "outcome", *feats, "_o", "_i", "_p._g", "_p._l2")
-
-
-def _zscore(feats: list[str]) -> list:
-    return [F.when(F.col(f"s_{f}") > 0, (F.col(f) - F.col(f"m_{f}")) / F.col(f"s_{f}")).otherwise(0.0).alias(f)
-            for f in feats]
+    ranked = drawn_row_number(rows, hash_unit(seed, "patient_id"), "patient_id", ["outcome"], "_rank")
+    n = {r["outcome"]: r["count"] for r in rows.groupBy("outcome").count().collect()}
+    rank = F.col("_rank")
+
+    def copies(member: Column, rank: Column, sizes: dict) -> Column:
+        common, out = max(sizes.values()), F.lit(0)
+        for outcome, size in sizes.items():
+            each, extra = divmod(common, size) if size else (0, 0)
+            out = F.when(F.col("outcome") == outcome, each + (rank < extra).cast("int")).otherwise(out)
+        return F.when(member, out).otherwise(0)
+
+    found, inner = [copies(F.lit(True), rank, n)], []
+    for o in range(FOLDS):
+        outside, outer_rank, outer_n = rank % FOLDS != o, _left(rank, o), {k: _left(v, o) for k, v in n.items()}
+        found.append(copies(outside, outer_rank, outer_n))
+        inner.append(F.when(outside, outer_rank % FOLDS))
+        for i in range(FOLDS):
+            found.append(copies(outside & (outer_rank % FOLDS != i), _left(outer_rank, i), {k: _left(v, i) for k, v in outer_n.items()}))
+    return ranked.select(*rows.columns, (rank % FOLDS).cast("int").alias("fold"), F.array(*inner).cast("array<int>").alias("inner"),
+                         F.array(*found).cast("array<int>").alias("copies"))
+
+
+def _set_number(outer: int, inner: int | None = None) -> int:
+    return 1 + outer * (FOLDS + 1) + (0 if inner is None else 1 + inner)
 
 
 def nested_cv(rows: DataFrame, feats: list[str], path: str) -> DataFrame:
-    """Outer and inner stratified folds; per fit, z-scoring and minority oversampling (as case
-    weights that balance the classes) are learned on that fit's training rows only. All fits
-    of all folds and penalties advance together in one grouped Newton pass per step."""
+    """Metrics of each outer fold by a model whose penalty the inner folds choose.
+
+    Scaling and oversampling are learnt from training rows only. All fits of all folds and penalties
+    advance together; the model refitted on every row is saved with its scaling.
+    """
     spark = rows.sparkSession
-    folds = cv_folds(rows)
-    stacked = stacked_fits(folds, feats).withColumn("_fit", F.concat_ws(":", "_o", "_i", "_g")).checkpoint()
-    stats = stacked.groupBy("_fit").agg(
-        *[F.avg(f).alias(f"m_{f}") for f in feats], *[F.stddev_pop(f).alias(f"s_{f}") for f in feats],
-        F.sum("outcome").alias("_npos"), F.count(F.lit(1)).alias("_n"))
-    # The statistics table has one row per fit, so its broadcast is bounded by the fit count.
-    weight = F.when(F.col("outcome") == 1, F.greatest(F.lit(1.0), (F.col("_n") - F.col("_npos")) / F.col("_npos"))) \
-        .otherwise(F.greatest(F.lit(1.0), F.col("_npos") / (F.col("_n") - F.col("_npos"))))
-    train = stacked.join(F.broadcast(stats), "_fit").select("_fit", *_zscore(feats), "outcome", weight.alias("_w"), "_l2")
-    coefs = grouped_logistic_fit(train, "_fit", feats, "outcome", "_w", "_l2", max_iter=15, tol=1e-6)
-    parts = F.split("_fit", ":")
-    coefs = coefs.join(F.broadcast(stats), "_fit").select(
-        "*", parts[0].cast("int").alias("_o"), parts[1].cast("int").alias("_i"), parts[2].cast("int").alias("_g"))
-    coefs = spark.createDataFrame(coefs.collect(), coefs.schema)
-
-    def score(rows_: DataFrame, fits: DataFrame, keys: list[str]) -> DataFrame:
-        j = rows_.join(F.broadcast(fits), keys)
-        zed = j.select("patient_id", "outcome", *keys, "_g", *[c for c in fits.columns if c.startswith("_b")],
-                       *_zscore(feats))
-        return zed.withColumn("p", 1 / (1 + F.exp(-linear_predictor(feats))))
-
-    inner_cols = F.array(*[F.when(F.col("fold") != o, F.struct(F.lit(o).alias("_o"), F.col(f"inner_{o}").alias("_i")))
-                           for o in range(5)])
-    inner_val = folds.select("patient_id", "outcome", *feats,
-                             F.explode(F.filter(inner_cols, lambda x: x.isNotNull())).alias("_m")).select(
-        "patient_id", "outcome", *feats, "_m._o", "_m._i")
-    inner_scored = score(inner_val, coefs.where(F.col("_i") >= 0), ["_o", "_i"])
-    inner_f1 = confusion_metrics(inner_scored, ["_o", "_i", "_g"], "outcome", "p", 0.5, zero=0.0)
-    choice = inner_f1.groupBy("_o", "_g").agg(F.avg("f1").alias("f1")).collect()
-    best = {}
-    for r in sorted(choice, key=lambda r: (r["_o"], -r["f1"], r["_g"])):
-        best.setdefault(r["_o"], r["_g"])
-    chosen = spark.createDataFrame([(o, g) for o, g in best.items()], "_o int, _g int")
-    outer_fits = coefs.where(F.col("_i") == -1).join(chosen, ["_o", "_g"])
-    test = folds.select("patient_id", "outcome", *feats, F.col("fold").alias("_o"))
-    metrics = confusion_metrics(score(test, outer_fits, ["_o"]), ["_o"], "outcome", "p", 0.5, zero=0.0)
+    data = training_sets(rows).checkpoint()
+    beta, means, scales = overlapping_logistic_fits(data, feats, "outcome", "copies", L2_GRID)
+
+    def probability(x: np.ndarray, s: int, g: int) -> np.ndarray:
+        return logistic(beta[s, g, 0] + (x - means[s]) / scales[s] @ beta[s, g, 1:])
+
+    def validate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x, inner = batch[feats].to_numpy(float), batch["inner"].to_numpy()
+            for o in range(FOLDS):
+                own = np.array([-1 if v[o] is None or np.isnan(v[o]) else v[o] for v in inner], int)
+                for i in range(FOLDS):
+                    here = own == i
+                    for g in range(len(L2_GRID)):
+                        yield pd.DataFrame({"fold": o, "i": i, "g": g, "outcome": batch["outcome"][here], "p": probability(x[here], _set_number(o, i), g)})
+
+    scored = data.select(*feats, "outcome", "inner").mapInPandas(validate, "fold int, i int, g int, outcome int, p double")
+    f1 = confusion_metrics(scored, ["fold", "i", "g"], "outcome", "p", 0.5, zero=0.0)
+    best: dict[int, int] = {}
+    for r in sorted(f1.groupBy("fold", "g").agg(F.avg("f1").alias("f1")).collect(), key=lambda r: (-r["f1"], r["g"])):
+        best.setdefault(r["fold"], r["g"])
+
+    def test(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for o, part in batch.groupby("fold"):
+                yield pd.DataFrame({"fold": o, "outcome": part["outcome"], "p": probability(part[feats].to_numpy(float), _set_number(o), best[o])})
+
+    metrics = confusion_metrics(data.select(*feats, "outcome", "fold").mapInPandas(test, "fold int, outcome int, p double"),
+                                ["fold"], "outcome", "p", 0.5, zero=0.0)
     votes = list(best.values())
-    final_g = max(set(votes), key=lambda g: (votes.count(g), -g))
-    save_final_model(rows, feats, final_g, path)
-    return metrics.select(F.col("_o").cast("int").alias("fold"), F.col("n").cast("long"),
-                          (F.col("tp") + F.col("fn")).cast("long").alias("positives"),
+    g = max(set(votes), key=lambda v: (votes.count(v), -v))
+    model = [("intercept", None, None, float(beta[0, g, 0]), L2_GRID[g])]
+    model += [(c, float(m), float(s), float(b), L2_GRID[g]) for c, m, s, b in zip(feats, means[0], scales[0], beta[0, g, 1:])]
+    spark.createDataFrame(model, "term string, mean double, scale double, coef double, l2 double").write.parquet(f"{path}/final_model")
+    return metrics.select("fold", F.col("n").cast("long"), (F.col("tp") + F.col("fn")).cast("long").alias("positives"),
                           "accuracy", F.col("ppv").alias("precision"), F.col("sensitivity").alias("recall"),
                           "specificity", "f1", "mcc")
 
 
-def save_final_model(rows: DataFrame, feats: list[str], g: int, path: str) -> None:
-    """Refit on every row with the chosen penalty and save coefficients with the scaling statistics."""
-    st = rows.agg(*[F.avg(f).alias(f"m_{f}") for f in feats], *[F.stddev_pop(f).alias(f"s_{f}") for f in feats],
-                  F.sum("outcome").alias("_npos"), F.count(F.lit(1)).alias("_n"))
-    z = [F.when(F.col(f"s_{f}") > 0, (F.col(f) - F.col(f"m_{f}")) / F.col(f"s_{f}")).otherwise(0.0).alias(f)
-         for f in feats]
-    weight = F.when(F.col("outcome") == 1, F.greatest(F.lit(1.0), (F.col("_n") - F.col("_npos")) / F.col("_npos"))) \
-        .otherwise(F.lit(1.0))
-    data = rows.crossJoin(st).select(F.lit("final").alias("_fit"), *z, "outcome", weight.alias("_w"),
-                                     F.lit(L2_GRID[g]).alias("_l2"))
-    coefs = grouped_logistic_fit(data, "_fit", feats, "outcome", "_w", "_l2")
-    model = coefs.crossJoin(st).withColumn("l2", F.lit(L2_GRID[g]))
-    model.write.mode("overwrite").parquet(f"{path}/final_model")
-
-
 def nested_cv_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outer-fold metrics of a nested cross-validated logistic outcome classifier."""
     d = complete(trial(spark, data_dir))

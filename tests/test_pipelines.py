@@ -15,7 +15,7 @@ from sparkwright.plans import cohort, cohort_models, complaint_model, forecast,
 from sparkwright.operators.evaluation import c_index
 from sparkwright.plans.survival import harrell_c
 from sparkwright.sources import read_table
-from sparkwright.streaming.monthly_totals import MONTHLY_TOTALS_SQL, current_totals, run_monthly_totals
+from sparkwright.streaming.monthly_totals import MONTHLY_TOTALS_SQL, complete_versions, current_totals, run_monthly_totals
 
 
 def test_blend_matches_sql(spark):
@@ -54,6 +54,19 @@ def test_stream_restart_counts_every_row_once(spark, small_dir):
     con.register("shop_item_daily", pd.concat([receipts, late]))
     want = con.execute(MONTHLY_TOTALS_SQL).df()
     assert frames_match(got, want) is None
+    assert not got.duplicated(["date_block_num", "shop_id"]).any()
+
+
+def test_stream_keeps_few_versions(spark, small_dir):
+    receipts = read_table(spark, small_dir, "shop_item_daily").toPandas()
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    landing, table = os.path.join(root, "landing"), os.path.join(root, "table")
+    os.makedirs(landing)
+    for i in range(5):
+        receipts.iloc[i::5].to_parquet(os.path.join(landing, f"part-{i}.parquet"), index=False)
+    run_monthly_totals(spark, landing, table, os.path.join(root, "checkpoint"), files_per_batch=1)
+    assert complete_versions(spark, table) == [3, 4]
+    assert current_totals(spark, table).count() == len(receipts[["date_block_num", "shop_id"]].drop_duplicates())
 
 
 def test_stacked_forecast_covers_requests_and_beats_zero(spark, small_dir):
@@ -92,6 +105,23 @@ def test_permutation_importance_rows(spark, small_dir):
     assert np.allclose(out.importance, out.baseline_auc - out.permuted_auc)
 
 
+def test_field_parts_sum_to_the_score(spark, small_dir):
+    rows = complaint_model.narrated(spark, small_dir)
+    model = complaint_model.fit_relief_model(rows)
+    parts = complaint_model.field_parts(model, rows).toPandas().set_index("complaint_id").sort_index()
+    score = complaint_model.score(model, rows).toPandas().set_index("complaint_id").sort_index().score
+    odds = parts[complaint_model.INPUTS].sum(axis=1) + model.stages[-1].intercept
+    assert np.allclose(1 / (1 + np.exp(-odds)), score)
+
+
+def test_permuting_what_decides_costs_all_and_what_does_not_costs_nothing(spark):
+    # Made-up parts: "a" alone decides the label, "b" is the same in every row.
+    rows = [(i, i % 2, float(i % 2), 0.25) for i in range(200)]
+    out = complaint_model.permutation_importance(
+        spark.createDataFrame(rows, "id long, y int, a double, b double"), "id", "y", ["a", "b"]).toPandas().set_index("feature")
+    assert out.baseline_auc.eq(1).all() and abs(out.permuted_auc["a"] - 0.5) < 0.03 and out.importance["b"] == 0
+
+
 def test_gmm_memberships(spark, small_dir):
     out = cohort.cohort_gmm(spark, small_dir).toPandas()
     probs = np.stack(out.probabilities.to_numpy())

@@ -272,6 +272,59 @@ def test_nested_cv_fold_sizes(spark, small_dir):
     assert out[["accuracy", "precision", "recall", "specificity", "f1"]].apply(lambda c: c.between(0, 1)).all().all()
 
 
+def test_training_sets_leave_out_their_test_folds_and_balance(spark, small_dir):
+    rows = trial.complete(trial.trial(spark, small_dir))
+    sets = trial.training_sets(rows).toPandas()
+    copies = np.stack(sets.copies)
+    assert (copies[:, 0] > 0).all()
+    for o in range(5):
+        inner = np.array([v[o] if v[o] is not None else -1 for v in sets.inner], float)
+        for i in (None, *range(5)):
+            n = copies[:, trial._set_number(o, i)]
+            held_out = (sets.fold == o) | (False if i is None else inner == i)
+            assert ((n == 0) == held_out).all()
+            per_outcome = pd.Series(n).groupby(sets.outcome.to_numpy()).agg(["sum", "max"])
+            assert per_outcome["sum"].nunique() == 1 and per_outcome["max"].min() == 1
+
+
+def test_overlapping_fits_match_fits_on_repeated_rows(spark):
+    from sparkwright.operators.linear import overlapping_logistic_fits
+    rng = np.random.default_rng(4)
+    x, copies = rng.normal(3, 2, (80, 2)), rng.integers(0, 4, (80, 2))
+    y = (rng.random(80) < 1 / (1 + np.exp(3 - x[:, 0]))).astype(int)
+    df = spark.createDataFrame([(float(a), float(b), int(t), c.tolist()) for (a, b), t, c in zip(x, y, copies)], "a double, b double, y int, copies array<int>")
+    beta, means, scales = overlapping_logistic_fits(df, ["a", "b"], "y", "copies", [0.5, 5.0])
+    for s in range(2):
+        inside = copies[:, s] > 0
+        assert np.allclose(means[s], x[inside].mean(0)) and np.allclose(scales[s], x[inside].std(0))
+        repeated = np.repeat(np.arange(80), copies[:, s])
+        z = np.column_stack([np.ones(len(repeated)), (x[repeated] - means[s]) / scales[s]])
+        for g, penalty in enumerate([0.5, 5.0]):
+            slope = z.T @ (y[repeated] - 1 / (1 + np.exp(-z @ beta[s, g]))) - penalty * beta[s, g] * [0, 1, 1]
+            assert np.abs(slope).max() < 1e-6
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1, 7, 1000])
+def test_order_does_not_depend_on_buckets(spark, rows_per_bucket):
+    from sparkwright.functions.columns import hash_unit
+    from sparkwright.operators.ordering import drawn_row_number, running_totals
+    rng = np.random.default_rng(8)
+    pdf = pd.DataFrame({"id": np.arange(150), "g": rng.integers(0, 3, 150), "v": rng.integers(-9, 9, 150) / 4, "n": 1})
+    df = spark.createDataFrame(pdf)
+    got = running_totals(df, ["g"], "v", ["n"], rows_per_bucket=rows_per_bucket).toPandas()
+    for r in got.itertuples():
+        assert r.cum_n == ((pdf.g == r.g) & (pdf.v <= r.v)).sum()
+    ranked = drawn_row_number(df.withColumn("u", hash_unit(1, "id")), F.col("u"), "id", ["g"], rows_per_bucket=rows_per_bucket).toPandas()
+    assert (ranked["rank"] == ranked.groupby("g").u.rank() - 1).all()
+
+
+def test_unconverged_fit_raises(spark):
+    from sparkwright.operators.linear import grouped_logistic_fit
+    df = spark.createDataFrame([("f", float(i), int(i > 4)) for i in range(10)], "fit string, x double, y int")
+    with pytest.raises(ValueError, match="converged"):
+        grouped_logistic_fit(df, "fit", ["x"], "y", max_iter=5)
+
+
 def test_odds_ratio_and_counterfactual_agree(spark, small_dir):
     orow = trial.trial_treatment_odds_ratio(spark, small_dir).first()
     cf = trial.trial_counterfactual_risk(spark, small_dir).toPandas()
