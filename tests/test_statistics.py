@@ -215,6 +215,19 @@ def test_benefit_deciles_match_pandas(spark):
     assert got.bin.isna().sum() == 1 and got[got.bin.isna()].rows.iloc[0] == len(pdf)
 
 
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_neighbours_match_brute_force(spark, exclude_self):
+    from sparkwright.operators.neighbours import knn_search
+    rng = np.random.default_rng(6)
+    # Made-up clusters with many equal vectors, so that distances tie, and one row far away.
+    x = np.concatenate([rng.integers(0, 4, (150, 3)) + 60.0 * rng.integers(0, 3, (150, 1)), [[1e6, 0, 0]]])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<double>")
+    got = knn_search(df, df, "id", "id", "v", 4, exclude_self=exclude_self, chunk=10, block=7).toPandas()
+    for i, v in enumerate(x):
+        want = sorted((((v - u) ** 2).sum(), j) for j, u in enumerate(x) if not (exclude_self and i == j))[:4]
+        assert list(got[got.query_id == i].sort_values("rank").neighbour_id) == [j for _, j in want]
+
+
 def test_smote_balances_with_points_on_segments(spark, small_dir):
     out = trial.trial_smote_oversample(spark, small_dir).toPandas()
     counts = out.outcome.value_counts()
