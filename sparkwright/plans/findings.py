@@ -122,7 +122,7 @@ def bootstrap_auc(long: DataFrame, reps: int = 100, size: int = 1000, seed: int
         F.sum(F.when(F.col("y") == 1, F.col("w")).otherwise(0)).alias("pos"),
         F.sum(F.when(F.col("y") == 0, F.col("w")).otherwise(0)).alias("neg"),
     )
-    cum = running_totals(per, ["finding", "rep"], "p", ["neg"])
+    cum = running_totals(per.checkpoint(), ["finding", "rep"], "p", ["neg"])  # read several times
     part = F.col("pos") * (F.col("cum_neg") - F.col("neg")) + 0.5 * F.col("pos") * F.col("neg")
     rep_auc = cum.groupBy("finding", "rep").agg(
         F.try_divide(F.sum(part), (F.sum("pos") * F.sum("neg")).cast("double")).alias("auc"))
