@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm.components import components
-from sparkwright.llm.rows import documents, keep_documents, null_safe, saved
+from sparkwright.llm.rows import documents, keep_documents, own_id, saved
 from sparkwright.llm.word_hashes import shingle_sets, text_slices
 
 #: At 80 % similarity one pair in 150,000 shares no band.
@@ -202,9 +202,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group the one with the smallest doc_id stays."""
-    kept = near_duplicates(docs, words, percent).where("kept").select(null_safe("doc_id")).distinct()
-    return keep_documents(docs, null_safe("doc_id"), kept)
+    """The rows of ``docs`` without near duplicates: of each group the one with the smallest doc_id stays.
+
+    Rows without doc_id are told apart by their texts and grouped like the others.
+    """
+    kept = near_duplicates(docs.select(own_id().alias("doc_id"), "text"), words, percent).where("kept").select("doc_id").distinct()
+    return keep_documents(docs, own_id(), kept)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

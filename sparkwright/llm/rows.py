@@ -38,6 +38,11 @@ def null_safe(c: str | Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit(""))
 
 
+def own_id() -> Column:
+    """``doc_id``, or for a row without one a number from 2**62 on that its ``text`` gives."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**62) + F.pmod(F.xxhash64(F.col("text").cast("string")), F.lit(2**62)))
+
+
 def numbered(df: DataFrame, by: str, order: list[str], rows: int, name: str, per_task: int = 20_000) -> DataFrame:
     """Number the rows of each ``by`` value from 0 in column ``name``, in an order that hashes ``order``.
 

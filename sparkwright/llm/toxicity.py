@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm.rows import documents, fresh, keep_documents, null_safe, saved
+from sparkwright.llm.rows import documents, fresh, own_id, saved
 from sparkwright.llm.word_hashes import text_slices
 from sparkwright.sources.tables import read_table
 
@@ -201,10 +201,10 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that aren't predicted toxic."""
-    scored = score_toxicity(docs, labels, ~held_out()).where("predicted = 1").select(null_safe("doc_id"))
+    """The rows of ``docs`` that aren't predicted toxic. Rows without doc_id are told apart by their texts."""
+    scored = score_toxicity(docs.select(own_id().alias("doc_id"), "text"), labels, ~held_out()).where("predicted = 1").select("doc_id")
     name = fresh(docs, "row_key")
-    return docs.withColumn(name, null_safe("doc_id")).join(scored.toDF(name), name, "left_anti").select(*docs.columns)
+    return docs.withColumn(name, own_id()).join(scored.toDF(name), name, "left_anti").select(*docs.columns)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

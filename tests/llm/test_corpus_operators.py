@@ -158,6 +158,22 @@ def test_toxicity_on_held_out_labels(spark, mid_dir):
     assert len(rows) and ((rows.predicted == rows.toxic).mean() > 0.95) and rows.score.between(0, 1).all()
 
 
+def test_rows_without_id_are_judged_one_by_one(spark):
+    rng = random.Random(11)
+    clean = [" ".join(sentence(rng, 40)) for _ in range(60)]
+    toxic = [f"{t} zzinsult zzcurse zzthreat zzslur zzinsult zzcurse" for t in (" ".join(sentence(rng, 6)) for _ in range(60))]  # made up for the test
+    known = [(i, t) for i, t in enumerate(clean[:50] + toxic[:50])]
+    labels = spark.createDataFrame([(i, int(i >= 50)) for i, _ in known], "doc_id long, toxic int")
+    nameless = clean[50:] + toxic[50:53]
+    docs = spark.createDataFrame(known + [(None, t) for t in nameless], "doc_id long, text string")
+    left = toxicity.without_toxic(docs, labels).where("doc_id is null")
+    assert {r.text for r in left.collect()} == set(clean[50:])
+    near = nameless[0] + " end"
+    docs = spark.createDataFrame([(None, t) for t in [*nameless, near]] + [(1, nameless[1])], "doc_id long, text string")
+    texts = [r.text for r in near_dedup.one_of_each_group(docs).collect()]
+    assert len(texts) == len(nameless) and len({nameless[0], near} & set(texts)) == 1 and set(nameless[1:]) <= set(texts)
+
+
 def test_block_bounds_lose_no_neighbour():
     import numpy as np
 
