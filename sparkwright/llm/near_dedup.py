@@ -107,10 +107,10 @@ def _similar(common, a, b, percent: int):
     return 100 * common >= percent * (a + b - common)
 
 
-def _hidden_links(members: DataFrame, percent: int) -> DataFrame:
+def hidden_links(members: DataFrame, percent: int) -> DataFrame:
     """Components that a link between members of a bucket joins.
 
-    ``members`` has bucket, vertex, component, sketch and shingles. Returns pairs of components a and b,
+    ``members`` has bucket, vertex, component, shingles and, where sets are large, sketch. Returns pairs of components a and b,
     as many as join what belongs together, not one for every link.
     """
     limit = sketch_limit(percent / 100)
@@ -123,7 +123,7 @@ def _hidden_links(members: DataFrame, percent: int) -> DataFrame:
                 root[c] = c = root[root[c]]
             return c
 
-        bits = np.stack(rows["sketch"]).view(np.uint64)
+        bits = np.stack(rows["sketch"]).view(np.uint64) if "sketch" in rows else None
         component, sizes = rows["component"].to_numpy(), rows["shingles"].map(len).to_numpy()
         ends = np.cumsum(sizes)
         codes = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)[1]
@@ -136,7 +136,8 @@ def _hidden_links(members: DataFrame, percent: int) -> DataFrame:
             i, others = order[k], order[:k]
             others = others[component[others] != component[i]]
             others = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
-            others = others[np.bitwise_count(bits[others] ^ bits[i]).sum(1) <= limit]
+            if bits is not None:
+                others = others[np.bitwise_count(bits[others] ^ bits[i]).sum(1) <= limit]
             if not len(others):
                 continue
             own = codes[ends[i] - sizes[i]:ends[i]]
@@ -190,7 +191,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     open_ = saved(placed.join(mixed, "bucket", "left_semi"))
     more = _full_sets(docs, open_.select("vertex").distinct().join(sets.select("vertex"), "vertex", "left_anti"), words)
     members = open_.join(unique.select("vertex", "sketch"), "vertex").join(saved(sets.unionByName(more)), "vertex")
-    hidden = saved(_hidden_links(members, percent))
+    hidden = saved(hidden_links(members, percent))
     if not hidden.isEmpty():
         found = found.join(components(hidden).toDF("component", "larger"), "component", "full").select(
             F.coalesce("vertex", "component").alias("vertex"), F.coalesce("larger", "component").alias("component"))

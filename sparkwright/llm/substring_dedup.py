@@ -6,7 +6,9 @@ sentences. Passages with equal words are one vertex; the others meet when one of
 their MinHash values over five-word shingles agrees. Bands of a single value
 miss one pair in 125 at 80 % similarity and cost little here, since unrelated
 sentences share no five words. Each bucket's members are paired with its first
-one only, confirmed by exact Jaccard similarity and joined to components.
+one, confirmed by exact Jaccard similarity and joined to components. Where the
+others of a bucket are still in different components, as under a phrase that many
+sentences hold, they are compared with each other block by block.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm.components import components
+from sparkwright.llm.near_dedup import hidden_links
 from sparkwright.llm.rows import documents, saved
 from sparkwright.llm.word_hashes import TEXT_BYTES, mixed, text_slices, word_hashes
 
@@ -123,13 +126,24 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     unique = saved(found.groupBy("passage").agg(F.min(place).alias("place"), F.first("bands").alias("bands")))
     banded = unique.select("passage", F.posexplode("bands").alias("band", "value")).select("passage", F.xxhash64("band", "value").alias("bucket"))
     centres = banded.groupBy("bucket").agg(F.min("passage").alias("a"), F.max("passage").alias("most")).where("a != most").select("bucket", "a")
-    pairs = saved(banded.join(centres, "bucket").where("a != passage").select("a", F.col("passage").alias("b")).distinct())
+    shared = saved(banded.join(centres, "bucket").where("a != passage").select("bucket", "a", F.col("passage").alias("b")))
+    pairs = shared.select("a", "b").distinct()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("passage")).distinct()
     sets = saved(_shingles(docs, unique.join(wanted, "passage", "left_semi").select("place.doc_id", "place.first_word", "passage")))
     held = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     links = held.where(100 * common >= PERCENT * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
-    near = components(links).toDF("passage", "group_id")
+    near = components(links)
+
+    # the first passage of a bucket has met all others, so only these can hide a link
+    others = shared.select("bucket", F.col("b").alias("vertex")).join(near, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
+    apart = others.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("bucket")
+    members = others.join(apart, "bucket", "left_semi").join(sets.withColumnRenamed("passage", "vertex"), "vertex")
+    hidden = saved(hidden_links(members, PERCENT))
+    if not hidden.isEmpty():
+        near = near.join(components(hidden).toDF("component", "larger"), "component", "full").select(
+            F.coalesce("vertex", "component").alias("vertex"), F.coalesce("larger", "component").alias("component"))
+    near = near.toDF("passage", "group_id")
     placed = found.select("doc_id", "first_word", "words", "passage").join(near, "passage", "left").withColumn("group_id", F.coalesce("group_id", "passage"))
     placed = placed.drop("passage")
     groups = placed.groupBy("group_id").agg(

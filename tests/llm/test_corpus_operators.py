@@ -215,6 +215,16 @@ def test_repeated_passages_are_found(spark):
     assert {r.doc_id for r in got} == {0, 1} and all(r.kept == (r.doc_id == 0) for r in got) and len(got) >= 6
 
 
+def test_near_passages_with_a_frequent_phrase_meet(spark):
+    rng = random.Random(6)
+    phrase = sentence(rng, 22)
+    own = [phrase + sentence(rng, 20) for _ in range(120)]
+    rows = [(2 * i + k, " ".join(w[:-1] + [f"{w[-1]}{'z' * k}"])) for i, w in enumerate(own) for k in (0, 1)]
+    got = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("words = 42").collect()
+    groups = {r.doc_id: r.group_id for r in got}
+    assert all(groups.get(2 * i, -1) == groups.get(2 * i + 1, -2) for i in range(len(own))) and len(set(groups.values())) == len(own)
+
+
 def test_licence_notices(spark):
     rows = [(0, "text\nlicensed under the apache license version 2.0\nmore"), (1, "MIT is a university"), (2, None), (3, "")]
     got = {r.doc_id: r.license for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
