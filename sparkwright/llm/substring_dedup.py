@@ -1,7 +1,9 @@
 """Find passages that repeat across documents.
 
-Texts are cut at line breaks and sentence ends into passages of at least ten
-words. A passage inserted anywhere in another text thus comes back as the same
+Sentences and lines of at least ten words are compared as near copies, and every
+word is compared exactly as well, together with the words before it.
+
+Near copies: a passage inserted anywhere in another text thus comes back as the same
 sentences. Passages with equal words are one vertex; the others meet when one of
 their MinHash values over five-word shingles agrees. Bands of a single value
 miss one pair in 125 at 80 % similarity and cost little here, since unrelated
@@ -9,6 +11,12 @@ sentences share no five words. Each bucket's members are paired with its first
 one, confirmed by exact Jaccard similarity and joined to components. Where the
 others of a bucket are still in different components, as under a phrase that many
 sentences hold, they are compared with each other block by block.
+
+Exact copies: texts are cut into pieces of at most ten words at line breaks,
+sentence ends and wherever a pair of words says so, hence at the same words in
+each copy. A piece repeats if the ten words that end with it do. This finds lists,
+verse and dialogue, whose lines are short, and sentences copied into others. Of a
+repeat that starts inside a text, up to nine words at its beginning may be left.
 """
 
 from __future__ import annotations
@@ -38,23 +46,34 @@ _BREAK_HASH = word_hashes(pa.array([_BREAK]))[0][0]
 _SEEDS = np.random.default_rng(3).integers(0, 2**63, BANDS, dtype=_U)
 
 
-def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, first word, words, shingle hashes, first shingle of each) of the passages of a batch of texts."""
+def _sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row of each word, hash of each word, first word of each sentence or line) of a batch of texts."""
     marked = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([.!?])[ \t\r\n]+|[\r\n]+", rf"\1 {_BREAK} ")
     h, ends = word_hashes(marked)
-    empty = np.empty(0, np.int64)
     rows = np.repeat(np.arange(len(texts)), np.diff(np.append(0, ends)))
     stop = h == _BREAK_HASH
     part = np.cumsum(stop)[~stop]
     rows, h = rows[~stop], h[~stop]
+    return rows, h, np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (rows[1:] != rows[:-1]))[:len(h)])
+
+
+def _runs(h: np.ndarray, words: int) -> np.ndarray:
+    """Hashes of the runs of ``words`` words from each word on."""
+    runs = h.copy()
+    for k in range(1, words):
+        runs[:len(h) - k] = mixed(runs[:len(h) - k] * _U(0x9E3779B97F4A7C15) + h[k:])
+    return runs
+
+
+def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row, first word, words, shingle hashes, first shingle of each) of the long sentences and lines of a batch of texts."""
+    rows, h, starts = _sentences(texts)
+    empty = np.empty(0, np.int64)
     if not len(h):
         return empty, empty, empty, np.empty(0, _U), empty
-    starts = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (rows[1:] != rows[:-1])))
     sizes = np.diff(np.append(starts, len(h)))
     first = starts - np.searchsorted(rows, rows[starts])
-    runs = h.copy()
-    for k in range(1, SHINGLE):
-        runs[:len(h) - k] = mixed(runs[:len(h) - k] * _U(0x9E3779B97F4A7C15) + h[k:])
+    runs = _runs(h, SHINGLE)
     long = sizes >= MIN_WORDS
     starts, sizes, first = starts[long], sizes[long], first[long]
     counts = sizes - SHINGLE + 1
@@ -63,6 +82,51 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return rows[starts], first, sizes, runs[at], begins
 
 
+def pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row, first word, words, first word of its sentence, hash of the ten words that end with it) of all pieces.
+
+    A piece at the beginning of a text has the text's first ten words; texts of fewer words have no pieces.
+    """
+    rows, h, starts = _sentences(texts)
+    if not len(h):
+        return (*[np.empty(0, np.int64)] * 4, np.empty(0, _U))
+    cut = np.append(True, mixed(h[:-1] * _U(0x9E3779B97F4A7C15) + h[1:]) % _U(8) == 0)
+    cut[starts] = True
+    begins = np.flatnonzero(cut)
+    cut |= (np.arange(len(h)) - begins[np.cumsum(cut) - 1]) % MIN_WORDS == 0
+    begins = np.flatnonzero(cut)
+    sizes = np.diff(np.append(begins, len(h)))
+    row = rows[begins]
+    low, high = np.searchsorted(rows, row), np.searchsorted(rows, row, "right")
+    window = np.maximum(begins + sizes - MIN_WORDS, low)
+    sentence = starts[np.searchsorted(starts, begins, "right") - 1]
+    full = high - low >= MIN_WORDS
+    found = row, begins - low, sizes, sentence - low, _runs(h, MIN_WORDS)[window]
+    return tuple(x[full] for x in found)
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    """doc_id, first_word, words, sentence and group_id of every piece."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                rows, *places, windows = pieces(part.column("text"))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(rows)), *(pa.array(x.astype(np.int32)) for x in places), pa.array(windows.view(np.int64))],
+                    ["doc_id", "first_word", "words", "sentence", "group_id"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(cut, "doc_id long, first_word int, words int, sentence int, group_id long")
+
+
+def _in_several(placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` whose group lies in more than one document, with its places and the first of them."""
+    place = F.struct("doc_id", "first_word")
+    groups = placed.groupBy("group_id").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("places"), F.min(place).alias("keep")).where("low != high")
+    return placed.join(groups.drop("low", "high"), "group_id").withColumn("kept", place == F.col("keep")).drop("keep")
+
+
 def _signed(docs: DataFrame) -> DataFrame:
     """doc_id, first_word, words, passage (a hash of its words) and bands of every passage."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +183,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Returns doc_id, first_word and words (where the passage lies, in words split at white space), group_id,
     places (how many the group has) and kept: the first place, by doc_id and word,
     stays, the others are removable. Documents without repeats, null and empty texts have no row; rows
-    without doc_id are left out.
+    without doc_id are left out. Groups of short pieces are listed where a place of theirs lies outside the
+    repeated sentences and lines, which hold the same words.
     """
     found = saved(_signed(docs.where("doc_id is not null")))
     place = F.struct("doc_id", "first_word")
@@ -145,10 +210,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             F.coalesce("vertex", "component").alias("vertex"), F.coalesce("larger", "component").alias("component"))
     near = near.toDF("passage", "group_id")
     placed = found.select("doc_id", "first_word", "words", "passage").join(near, "passage", "left").withColumn("group_id", F.coalesce("group_id", "passage"))
-    placed = placed.drop("passage")
-    groups = placed.groupBy("group_id").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("places"), F.min(place).alias("keep")).where("low != high")
-    return placed.join(groups, "group_id").select("doc_id", "first_word", "words", "group_id", "places", (place == F.col("keep")).alias("kept"))
+    whole = _in_several(placed.drop("passage"))
+
+    parts = saved(_in_several(_pieces(docs.where("doc_id is not null"))))
+    covered = whole.select("doc_id", F.col("first_word").alias("sentence"))
+    outside = parts.join(covered, ["doc_id", "sentence"], "left_anti").select("group_id").distinct()
+    out = ["doc_id", "first_word", "words", "group_id", "places", "kept"]
+    return whole.select(*out).unionByName(parts.join(outside, "group_id", "left_semi").select(*out))
 
 
 def repeated_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

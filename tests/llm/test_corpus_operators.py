@@ -225,6 +225,18 @@ def test_near_passages_with_a_frequent_phrase_meet(spark):
     assert all(groups.get(2 * i, -1) == groups.get(2 * i + 1, -2) for i in range(len(own))) and len(set(groups.values())) == len(own)
 
 
+def test_short_lines_and_embedded_sentences_repeat(spark):
+    rng = random.Random(9)
+    verse = "\n".join(" ".join(sentence(rng, 5)) for _ in range(12))
+    inner = " ".join(sentence(rng, 40))
+    own = [" ".join(sentence(rng, 30)) for _ in range(6)]
+    rows = [(0, f"{own[0]}.\n{verse}\n{own[1]}"), (1, f"{own[2]}.\n{verse}"), (2, f"{own[3]}. {inner}."), (3, f"{own[4]} {inner} {own[5]}")]
+    got = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {i: {w for r in got if r.doc_id == i for w in range(r.first_word, r.first_word + r.words)} for i in range(4)}
+    for i, begin, n in ((0, 30, 60), (1, 30, 60), (2, 30, 39), (3, 30, 39)):
+        assert found[i] <= set(range(begin, begin + n)) and len(found[i]) >= n - 18
+
+
 def test_licence_notices(spark):
     rows = [(0, "text\nlicensed under the apache license version 2.0\nmore"), (1, "MIT is a university"), (2, None), (3, "")]
     got = {r.doc_id: r.license for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
