@@ -2,8 +2,8 @@
 
 The model learns from the URLs that the rules decide. Its inputs are lexical:
 lengths, path depth, digit share, character entropy of the host, parameter
-counts and how often the host's last labels were blocked. Everything is a
-DataFrame expression or MLlib.
+counts and how often the host's last labels were blocked, counted over all URLs
+that the rules decide. Everything is a DataFrame expression or MLlib.
 """
 
 from __future__ import annotations
@@ -96,10 +96,9 @@ def judge_urls(pages: DataFrame, rules=RULES, training_urls: int = TRAINING_URLS
     if len(kinds) < 2:
         rest = "block" if kinds == [1.0] else "allow"
         return urls.select(*out, F.coalesce("ruled", F.lit(rest)).alias("verdict"), F.lit(None).cast("double").alias("block_score"))
-    # at most one row per training URL, so the table is always small enough to broadcast
-    suffixes = sample.groupBy("suffix").agg(
-        F.log1p(F.count(F.lit(1))).alias("suffix_seen"), ((F.sum("label") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked"))
-    known = lambda df: df.join(F.broadcast(suffixes), "suffix", "left").na.fill({"suffix_seen": 0.0, "suffix_blocked": 0.5})
+    suffixes = saved(labelled.groupBy("suffix").agg(
+        F.log1p(F.count(F.lit(1))).alias("suffix_seen"), ((F.sum("label") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked")))
+    known = lambda df: df.join(suffixes, "suffix", "left").na.fill({"suffix_seen": 0.0, "suffix_blocked": 0.5})
     features = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     blocked = sample.agg(F.avg("label")).first()[0]
     even = F.when(F.col("label") == 1, 0.5 / blocked).otherwise(0.5 / (1 - blocked))  # both verdicts weigh the same

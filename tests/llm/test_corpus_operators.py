@@ -199,6 +199,15 @@ def test_url_rules_and_odd_urls(spark):
     assert {r.verdict for r in got.values()} <= {"allow", "block"}
 
 
+def test_url_suffixes_count_beyond_the_training_sample(spark):
+    rules = (("net", "/bad/", "block"), ("net", "/fit/", "allow"))
+    urls = [(10 * d + k, f"http://{'abcdefghij'[d % 10]}{'klmnopqrst'[d // 10 % 10]}{'uvw'[d // 100]}x.net/{('fit', 'bad')[d * 7 % 11 % 2]}/") for d in range(300) for k in range(4)]
+    open_ = [(-d - 1, urls[4 * d][1].replace("/fit/", "/new/").replace("/bad/", "/new/")) for d in range(300)]
+    pages = spark.createDataFrame(urls + open_, "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules, training_urls=100).where("page_id < 0").collect()}
+    assert got == {-d - 1: ("allow", "block")[d * 7 % 11 % 2] for d in range(300)}
+
+
 def test_fingerprints_tell_edits_from_other_texts(docs, spark):
     prints = {r.doc_id: r.fingerprint for r in fingerprint.with_fingerprints(docs).collect()}
     pairs = spark.createDataFrame([(prints[0], prints[1]), (prints[0], prints[2]), (prints[0], prints[6])], "a string, b string")
