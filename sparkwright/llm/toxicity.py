@@ -1,16 +1,15 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are vectors over word beginnings that labelled texts tie to toxicity,
-weighted by TF-IDF with document frequencies over the whole corpus. The exact
-nearest examples by cosine are found in an inverted index whose examples lie in
-blocks: the largest weight of each term in a block bounds every score in it, so
-most blocks are never opened. The neighbours' labels, weighted by closeness,
-give the score, and the nearest toxic example is the evidence.
+Texts are vectors over the beginnings of all their words, weighted by TF-IDF with
+document frequencies over the whole corpus; terms that labelled texts tie to
+toxicity weigh more. The exact nearest examples by cosine come from one product of
+matrices for the terms that many examples share, and from an inverted index for
+the others. The neighbours' labels, weighted by closeness, give the score, and the
+nearest toxic example is the evidence.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +24,11 @@ from sparkwright.sources.tables import read_table
 
 #: The index holds at most so many labelled documents, drawn by hash.
 EXAMPLES = 16_000
-#: At most so many terms, those most tied to toxic labels.
-TERMS = 4_000
 NEIGHBOURS = 15
-BLOCK = 32
+#: Texts that are compared with all examples at once.
+BATCH = 256
+#: Terms in more than this share of the examples are columns of a matrix.
+FREQUENT = 0.02
 BEGINNINGS = (3, 4, 5, 6)
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -59,11 +59,11 @@ def term_counts(texts: pa.Array, terms: pa.Array | None = None) -> tuple[np.ndar
     return pairs // (len(terms) + 1), pairs % (len(terms) + 1), n
 
 
-def choose_terms(examples: DataFrame, limit: int = TERMS) -> list[str]:
-    """Terms more frequent in toxic examples (text, toxic) than chance over all terms explains.
+def weighted_terms(examples: DataFrame) -> tuple[list[str], np.ndarray]:
+    """All terms of the examples (text, toxic), and how much more each weighs for its tie to toxicity.
 
-    A term counts if its log-likelihood ratio exceeds 2 ln(number of terms), where less than one of all
-    terms would get by luck.
+    The factor is 1 plus the root of the log-likelihood ratio for terms that are more frequent in toxic
+    examples than in all, and 1 for the others.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,33 +75,40 @@ def choose_terms(examples: DataFrame, limit: int = TERMS) -> list[str]:
 
     sizes = examples.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count(F.lit(1)).alias("n")).first()
     toxic, clean = sizes["toxic"], sizes["n"] - sizes["toxic"]
+    found = examples.mapInArrow(count, "term string, toxic long, n long").groupBy("term").agg(F.sum("toxic").alias("t"), F.sum("n").alias("n")).toArrow().sort_by("term")
+    t, n = (found.column(k).to_numpy().astype(float) for k in ("t", "n"))
     if not toxic or not clean:
-        return []
-    terms = saved(examples.mapInArrow(count, "term string, toxic long, n long").groupBy("term").agg(F.sum("toxic").alias("t"), F.sum("n").alias("n")))
-    part = lambda seen, size, share: seen * F.log(F.greatest(seen, F.lit(0.5)) / (share * size))
-    share = F.col("n") / (toxic + clean)
-    ratio = 2 * (part(F.col("t"), toxic, share) + part(F.col("n") - F.col("t"), clean, share))
-    tied = terms.where((F.col("t") / toxic > share) & (ratio > 2 * math.log(max(2, terms.count()))))
-    return sorted(r["term"] for r in tied.orderBy(ratio.desc(), "term").limit(limit).collect())
+        return found.column("term").to_pylist(), np.ones(len(t))
+    share = n / (toxic + clean)
+    part = lambda seen, size: seen * np.log(np.maximum(seen, 0.5) / (share * size))
+    ratio = np.where(t / toxic > share, 2 * (part(t, toxic) + part(n - t, clean)), 0)
+    return found.column("term").to_pylist(), 1 + np.sqrt(np.maximum(ratio, 0))
 
 
 class ToxicIndex:
-    """Labelled vectors in an inverted index with per-block maxima."""
+    """Labelled vectors: a matrix for frequent terms, an inverted index for the others."""
 
-    def __init__(self, terms: list[str], idf: np.ndarray, texts: pa.Array, toxic: np.ndarray, ids: np.ndarray):
+    def __init__(self, terms: list[str] | pa.Array, idf: np.ndarray, texts: pa.Array, toxic: np.ndarray, ids: np.ndarray):
         self.terms, self.idf, self.base = pa.array(terms, pa.string()), idf, float(toxic.mean()) if len(toxic) else 0.0
-        rows, columns, weights = self.vectors(texts)
-        used = np.unique(rows)
-        order = used[np.argsort(np.maximum.reduceat(columns, np.searchsorted(rows, used)), kind="stable")] if len(used) else used  # alike vectors share blocks
-        place = np.full(len(toxic), -1)
-        place[order] = np.arange(len(order))
-        self.toxic, self.ids = toxic[order].astype(float), ids[order]
-        self.maxima = np.zeros((len(terms), -(-max(len(order), 1) // BLOCK)))
-        np.maximum.at(self.maxima, (columns, place[rows] // BLOCK), weights)
-        # postings lie by block, so that a block is opened without the rest
-        by_block = np.lexsort((columns, place[rows]))
-        self.postings = place[rows][by_block], columns[by_block], weights[by_block]
-        self.block_starts = np.searchsorted(self.postings[0], np.arange(0, self.maxima.shape[1] * BLOCK + 1, BLOCK))
+        self.toxic, self.ids = toxic.astype(float), ids
+        parts = []
+        for at in range(0, len(texts), 1000):  # what a slice needs for counting is many times its vectors
+            rows, columns, weights = self.vectors(texts.slice(at, 1000))
+            parts.append(((rows + at).astype(np.int32), columns.astype(np.int32), weights.astype(np.float32)))
+        seen = sum((np.bincount(c, minlength=len(idf)) for _, c, _ in parts), np.zeros(len(idf), np.int64))
+        frequent = np.flatnonzero(seen > FREQUENT * len(texts))
+        self.column = np.full(len(idf), -1)
+        self.column[frequent] = np.arange(len(frequent))
+        self.matrix = np.zeros((len(texts), len(frequent)), np.float32)
+        rare = []
+        for rows, columns, weights in parts:
+            at = self.column[columns]
+            self.matrix[rows[at >= 0], at[at >= 0]] = weights[at >= 0]
+            rare.append((rows[at < 0], columns[at < 0], weights[at < 0]))
+        rows, columns, weights = (np.concatenate(x) for x in zip(*rare)) if rare else (np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.float32))
+        order = np.argsort(columns, kind="stable")
+        self.postings = rows[order], weights[order]
+        self.starts = np.append(0, np.cumsum(np.bincount(columns, minlength=len(idf))))
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(row, term, weight) of unit-length TF-IDF vectors."""
@@ -110,27 +117,34 @@ class ToxicIndex:
         norms = np.sqrt(np.bincount(rows, weights**2, len(texts)))
         return rows, columns, weights / norms[rows]
 
+    def cosines(self, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+        """The cosine of each of ``size`` vectors with each example."""
+        at = self.column[columns]
+        dense = np.zeros((size, self.matrix.shape[1]), np.float32)
+        dense[rows[at >= 0], at[at >= 0]] = weights[at >= 0]
+        found = dense @ self.matrix.T
+        rows, columns, weights = rows[at < 0], columns[at < 0], weights[at < 0]
+        counts = self.starts[columns + 1] - self.starts[columns]
+        posting = np.arange(counts.sum()) + np.repeat(self.starts[columns] - (np.cumsum(counts) - counts), counts)
+        examples, held = (x[posting] for x in self.postings)
+        place = np.repeat(rows, counts) * len(self.toxic) + examples
+        found += np.bincount(place, held * np.repeat(weights, counts), found.size).reshape(found.shape)
+        return found
+
     def nearest(self, columns: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The examples nearest to a vector and their cosines: exact, ties by position in the index."""
-        bounds = weights @ self.maxima[columns]
-        query = np.zeros(len(self.terms))
-        query[columns] = weights
-        best, cosines = np.empty(0, int), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < cosines[-1]:
-                break
-            a, b = self.block_starts[block], self.block_starts[block + 1]
-            examples, terms, held = (x[a:b] for x in self.postings)
-            scores = np.bincount(examples - block * BLOCK, held * query[terms], BLOCK)
-            found = np.flatnonzero(scores > 0)
-            best, cosines = np.append(best, found + block * BLOCK), np.append(cosines, scores[found])
-            order = np.lexsort((best, -cosines))[:NEIGHBOURS]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
-
-    def score(self, columns: np.ndarray, weights: np.ndarray) -> tuple[float, int | None]:
+        """The examples nearest to a vector and their cosines."""
+        return self.best(self.cosines(np.zeros(len(columns), int), columns, weights, 1)[0])
+
+    def best(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples of highest cosine above 0, ties by position in the index, and their cosines."""
+        least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0
+        found = np.flatnonzero((cosines > 0) & (cosines >= least - 1e-6))
+        found = found[np.lexsort((found, -np.round(cosines[found], 6)))][:NEIGHBOURS]
+        return found, cosines[found].astype(float)
+
+    def score(self, cosines: np.ndarray) -> tuple[float, int | None]:
         """(score, id of the nearest toxic example): votes weighted by squared cosine, with the base rate as one more vote."""
-        best, cosines = self.nearest(columns, weights)
+        best, cosines = self.best(cosines)
         votes = cosines**2
         toxic = self.toxic[best] > 0
         return float((votes[toxic].sum() + self.base * 0.5) / (votes.sum() + 0.5)), int(self.ids[best[toxic][0]]) if toxic.any() else None
@@ -147,53 +161,46 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, examples:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     drawn = known.where(learn).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
     sample = saved(texts.join(F.broadcast(drawn), "doc_id"))  # at most ``examples`` rows are broadcast
-    terms = choose_terms(sample.withColumn("toxic", F.col("toxic").cast("long")))
+    terms, ties = weighted_terms(sample.withColumn("toxic", F.col("toxic").cast("long")))
+    names = docs.sparkSession.sparkContext.broadcast(pa.array(terms, pa.string()))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, size, names = np.zeros(len(terms), np.int64), 0, pa.array(terms, pa.string())
+        seen, size = np.zeros(len(ties), np.int64), 0
         for batch in batches:
             for part in text_slices(batch, "text"):
-                seen += np.bincount(term_counts(part.column("text"), names)[1], minlength=len(terms))
+                seen += np.bincount(term_counts(part.column("text"), names.value)[1], minlength=len(ties))
                 size += part.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(np.arange(len(terms)), -1)), pa.array(np.append(seen, size))], ["term", "n"])
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1)), pa.array(np.append(seen[held], size))], ["term", "n"])
 
     counted = texts.select("text").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    n = {r["term"]: r["n"] for r in counted.collect()} if terms else {}  # one row per term
-    idf = np.array([math.log((1 + n[-1]) / (1 + n[k])) + 1 for k in range(len(terms))])
-    # only examples with a term can be neighbours, and only their terms matter; texts stay on the cluster
-    rows = sample.select("doc_id", "toxic", F.col("text")).mapInArrow(_only_terms(terms), "doc_id long, toxic int, text string").collect()
-    index_parts = (pa.array([r["text"] for r in rows], pa.string()), np.array([r["toxic"] for r in rows], int), np.array([r["doc_id"] for r in rows], np.int64))
-    shared = docs.sparkSession.sparkContext.broadcast((terms, idf, *index_parts))
+    counted = counted.toArrow()  # one row per term
+    n = np.zeros(len(ties) + 1)
+    n[counted.column("term").to_numpy()] = counted.column("n").to_numpy()  # the number of documents comes last
+    idf = np.log((1 + n[-1]) / (1 + n[:-1])) + 1
+    known = sample.select("doc_id", F.col("toxic").cast("long").alias("toxic"), "text").toArrow().sort_by("doc_id").combine_chunks()
+    parts = idf * ties, pa.array(known.column("text").to_pylist(), pa.string()), known.column("toxic").to_numpy(), known.column("doc_id").to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast({"parts": parts})
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ToxicIndex(*shared.value)
+        built = shared.value
+        if "index" not in built:  # a worker process builds it once for all its tasks
+            built["index"] = ToxicIndex(names.value, *built.pop("parts"))
+        index = built["index"]
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                rows, columns, weights = index.vectors(part.column("text"))
-                scores, evidence = np.full(part.num_rows, index.base), [None] * part.num_rows
-                ends = np.searchsorted(rows, np.arange(part.num_rows + 1))
-                for i in np.unique(rows).tolist():
-                    scores[i], evidence[i] = index.score(columns[ends[i]:ends[i + 1]], weights[ends[i]:ends[i + 1]])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array(evidence, pa.int64())], ["doc_id", "score", "predicted", "evidence"])
+            for at in range(0, batch.num_rows, BATCH):
+                for part in text_slices(batch.slice(at, BATCH), "text"):
+                    rows, columns, weights = index.vectors(part.column("text"))
+                    scores, evidence = np.full(part.num_rows, index.base), [None] * part.num_rows
+                    cosines = index.cosines(rows, columns, weights, part.num_rows)
+                    for i in np.unique(rows).tolist():
+                        scores[i], evidence[i] = index.score(cosines[i])
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array(evidence, pa.int64())], ["doc_id", "score", "predicted", "evidence"])
 
     return texts.mapInArrow(judge, "doc_id long, score double, predicted int, evidence long")
 
 
-def _only_terms(terms: list[str]):
-    """Shorten texts to the words that hold a term, so that the index can be built from little data."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array(terms, pa.string())
-        for batch in batches:
-            texts = []
-            for text in batch.column("text").to_pylist():
-                words = pa.array((text or "").split() or [""])
-                rows = term_counts(words, names)[0] if terms else []
-                texts.append(" ".join(words.take(pa.array(np.unique(rows).astype(np.int64))).to_pylist()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(texts, pa.string())], ["doc_id", "toxic", "text"])
-    return run
-
-
 def held_out(doc_id: str | Column = "doc_id") -> Column:
     """Whether a document is never learnt from: one in five, by the CRC-32 of its id."""
     c = F.col(doc_id) if isinstance(doc_id, str) else doc_id

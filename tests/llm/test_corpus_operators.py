@@ -174,7 +174,21 @@ def test_rows_without_id_are_judged_one_by_one(spark):
     assert len(texts) == len(nameless) and len({nameless[0], near} & set(texts)) == 1 and set(nameless[1:]) <= set(texts)
 
 
-def test_block_bounds_lose_no_neighbour():
+def test_toxicity_weighs_whole_texts(spark):
+    # made up for the test: one frequent insult, and toxic texts whose own words are rare
+    rng = random.Random(12)
+    themes = [sentence(rng, 30) for _ in range(40)]
+    clean = [" ".join(rng.sample(themes[k % 30], 20)) for k in range(300)]
+    toxic = [" ".join(rng.sample(themes[30 + k % 10], 20)) + " zzinsult" * (k % 10 < 5) for k in range(50)]
+    known = list(enumerate(clean + toxic))
+    asked = [(1000, " ".join(themes[0] + themes[1]) + " zzinsult"), (1001, " ".join(themes[39]))]
+    docs = spark.createDataFrame(known + asked, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i >= 300)) for i, _ in known], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels, F.lit(True)).where("doc_id >= 1000").collect()}
+    assert got == {1000: 0, 1001: 1}
+
+
+def test_nearest_examples_match_all_cosines():
     import numpy as np
 
     rng = random.Random(8)
