@@ -1,20 +1,25 @@
-"""Find licence notices in documents.
-
-Each line, and each text as a whole, is normalised to lower-case words and
-compared with short licence notices by the Dice coefficient of their word
-bigrams. A line of a words can reach coefficient d with a notice of b words only
-if both are of similar length, which rules out nearly all lines by their length
-alone. All of it happens inside the row: nothing is shuffled.
+"""Find licence notices, file headers and whole licence texts in documents.
+
+Texts are read as lower-case words, so it doesn't matter how lines are wrapped.
+Every run of words is held against each template by the Dice coefficient of their
+word bigrams. A run of a bigrams, c of them in a template of b, reaches d if
+2c - da >= db, so the best run is the one of largest sum where each bigram adds
+2 - d if the template has it and -d if not: one pass finds it. All of it happens
+inside the row: nothing is shuffled.
 """
 
 from __future__ import annotations
 
-import math
+import re
+from collections.abc import Iterator
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm.rows import documents
+from sparkwright.llm.word_hashes import text_slices
 
 #: Notices as they commonly stand in files and pages.
 NOTICES = {
@@ -30,54 +35,96 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC0-1.0": "Released under CC0 1.0 Universal.",
 }
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+    "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+_APACHE = (
+    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
+    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0")
+#: Headers as the licences recommend them for source files.
+HEADERS = {
+    "Apache-2.0": _APACHE, "GPL-2.0": _GNU.format("General", 2), "GPL-3.0": _GNU.format("General", 3),
+    "LGPL-2.1": _GNU.format("Lesser General", "2.1"), "LGPL-3.0": _GNU.format("Lesser General", 3),
+}
 DICE = 0.8
+_WORD = re.compile(r"[^\W_]+")
+
+
+def templates() -> list[tuple[str, str]]:
+    """(licence, text) of all notices, headers and whole licence texts."""
+    whole = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+    return [*NOTICES.items(), *HEADERS.items(), *whole]
+
+
+def _bigrams(text: str) -> list[tuple[str, str]]:
+    words = " ".join(_WORD.findall(text)).lower().split()
+    return list(zip(words, words[1:]))
+
+
+def _best_run(places: list[int], dice: float) -> tuple[int, int]:
+    """First and last bigram of the run of largest sum, from the places of the bigrams that the template has."""
+    best, total, start, last, run = 0.0, 0.0, places[0], places[0] - 1, (places[0], places[0])
+    for at in places:
+        total -= dice * (at - last - 1)
+        if total <= 0:
+            total, start = 0.0, at
+        total += 2 - dice
+        last = at
+        if total > best:
+            best, run = total, (start, at)
+    return run
+
+
+def find_licenses(text: str, sets: list[tuple[str, set]], index: dict, dice: float = DICE) -> list[tuple[str, float, str]]:
+    """(licence, dice, notice) of every licence in a text. Where runs overlap, the one that shares most with its template counts."""
+    pairs = _bigrams(text)
+    places: dict[int, list[int]] = {}
+    for at, pair in enumerate(pairs):
+        for k in index.get(pair, ()):
+            places.setdefault(k, []).append(at)
+    runs = []
+    for k, found in places.items():
+        name, own = sets[k]
+        if (2 - dice) * len(found) >= dice * len(own) - 1e-9:
+            a, b = _best_run(found, dice)
+            held = set(pairs[a:b + 1])
+            common = len(held & own)
+            score = 2 * common / (len(held) + len(own))
+            if score >= dice:
+                runs.append((common, score, name, a, b))
+    taken: list[tuple] = []
+    for run in sorted(runs, reverse=True):
+        if all(run[2] != t[2] and (run[4] < t[3] or run[3] > t[4]) for t in taken):
+            taken.append(run)
+    words = [m.span() for m in _WORD.finditer(text)] if taken else []
+    return [(name, score, text[words[a][0]:words[b + 1][1]]) for _, score, name, a, b in sorted(taken, key=lambda t: t[3])]
+
+
+def scan_licenses(docs: DataFrame, dice: float = DICE) -> DataFrame:
+    """Every licence in each row of ``docs`` (doc_id, text): doc_id, license, dice, notice.
+
+    ``notice`` is the part of the text that matches. A row with several licences gives one row for each;
+    one without a match, null and empty texts included, gives one row with nulls.
+    """
+    sets = [(name, set(_bigrams(text))) for name, text in templates()]
+    index: dict[tuple[str, str], list[int]] = {}
+    for k, (_, own) in enumerate(sets):
+        for pair in own:
+            index.setdefault(pair, []).append(k)
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                found = [(i, *hit) for i, t in enumerate(part.column("text").to_pylist()) for hit in find_licenses(t or "", sets, index, dice) or [(None, None, None)]]
+                rows, names, scores, notices = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(rows)), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(notices, pa.string())],
+                    ["doc_id", "license", "dice", "notice"])
 
-def _words(text: Column) -> Column:
-    """Lower-case words of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-
-
-def _bigrams(words: Column) -> Column:
-    """Distinct pairs of neighbouring words."""
-    pairs = F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda i: F.concat_ws(" ", F.element_at(words, i), F.element_at(words, i + 1)))
-    return F.when(F.size(words) > 1, F.array_distinct(pairs)).otherwise(F.array().cast("array<string>"))
-
-
-def _notice_bigrams(text: str) -> list[str]:
-    words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
-
-
-def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, dice: float = DICE) -> DataFrame:
-    """The best licence notice in each row of ``docs`` (doc_id, text): doc_id, license, dice, notice.
-
-    ``notice`` is the line that matches. Ties go to the name that comes last. Rows without a match, null
-    and empty texts included, have nulls.
-    """
-    sets = {name: _notice_bigrams(text) for name, text in notices.items()}
-    bound = lambda n: (math.ceil(n * dice / (2 - dice)), math.floor(n * (2 - dice) / dice))  # 2 min / (a + b) >= dice
-    longest = max((bound(len(s))[1] for s in sets.values()), default=0)
-
-    def best(line: Column) -> Column:
-        found = line["bigrams"]
-        scores = []
-        for name, own in sets.items():
-            low, high = bound(len(own))
-            score = 2 * F.size(F.array_intersect(found, F.array(*map(F.lit, own)))) / (F.size(found) + len(own))
-            scores.append(F.when(F.size(found).between(low, high) & (score >= dice), F.struct(
-                score.alias("dice"), F.lit(name).alias("license"), line["text"].alias("notice"))))
-        return F.greatest(*scores) if len(scores) > 1 else scores[0]
-
-    # a line of more words than the longest notice allows isn't even split: it has at least that many gaps
-    lines = F.filter(F.split("text", r"[\r\n]+"), lambda l: F.length(l) - F.length(F.translate(l, " ", "")) <= 2 * longest)
-    # one step for each value that the next one uses more than once
-    worded = F.filter(F.transform(lines, lambda l: F.struct(l.alias("text"), _words(l).alias("words"))), lambda l: F.size(l["words"]) > 1)
-    candidates = F.transform(worded, lambda l: F.struct(l["text"].alias("text"), _bigrams(l["words"]).alias("bigrams")))
-    hit = F.array_max(F.transform(candidates, best))
-    return docs.select("doc_id", F.inline(F.array(hit))).select("doc_id", "license", "dice", "notice")  # evaluated once for all three
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(scan, "doc_id long, license string, dice double, notice string")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licence notice of every document, if it has one."""
+    """The licences of every document, if it has any."""
     return scan_licenses(documents(spark, data_dir))

@@ -266,6 +266,16 @@ def test_licence_notices(spark):
     assert got == {0: "Apache-2.0", 1: None, 2: None, 3: None}
 
 
+def test_whole_licences_headers_and_several_at_once(spark):
+    texts = dict(t for t in licenses.templates() if len(t[1]) > 900)
+    other = " ".join(sentence(random.Random(3), 200))
+    header = licenses.HEADERS["GPL-3.0"].replace("modify it", "modify\n * it").replace("published by", "published\n * by")
+    rows = [(0, f"{other}\n{texts['MIT']}\n{other}"), (1, texts["GPL-3.0"]), (2, texts["BSD-3-Clause"]), (3, f"/* {header} */\n{other}"),
+            (4, f"{other}\nReleased under the\nMIT License.\n{other}\nLicensed under CC BY 4.0."), (5, other)]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in got} == {(0, "MIT"), (1, "GPL-3.0"), (2, "BSD-3-Clause"), (3, "GPL-3.0"), (4, "MIT"), (4, "CC-BY-4.0"), (5, None)}
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     results = [
