@@ -25,10 +25,10 @@ from sparkwright.sources.tables import read_table
 #: The index holds at most so many labelled documents, drawn by hash.
 EXAMPLES = 16_000
 NEIGHBOURS = 15
-#: Texts that are compared with all examples at once.
-BATCH = 256
-#: Terms in more than this share of the examples are columns of a matrix.
-FREQUENT = 0.02
+#: Texts that are compared at once, and examples whose matrix is laid out for them at a time.
+BATCH, BLOCK = 500, 2_000
+#: Terms in more than this share of the examples are columns of the matrix.
+FREQUENT = 0.05
 BEGINNINGS = (3, 4, 5, 6)
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -92,20 +92,24 @@ class ToxicIndex:
         self.terms, self.idf, self.base = pa.array(terms, pa.string()), idf, float(toxic.mean()) if len(toxic) else 0.0
         self.toxic, self.ids = toxic.astype(float), ids
         parts = []
-        for at in range(0, len(texts), 1000):  # what a slice needs for counting is many times its vectors
-            rows, columns, weights = self.vectors(texts.slice(at, 1000))
+        for at in range(0, len(texts), 250):  # what a slice needs for counting is many times its vectors
+            rows, columns, weights = self.vectors(texts.slice(at, 250))
             parts.append(((rows + at).astype(np.int32), columns.astype(np.int32), weights.astype(np.float32)))
         seen = sum((np.bincount(c, minlength=len(idf)) for _, c, _ in parts), np.zeros(len(idf), np.int64))
         frequent = np.flatnonzero(seen > FREQUENT * len(texts))
-        self.column = np.full(len(idf), -1)
+        self.width, self.column = len(frequent), np.full(len(idf), -1, np.int32)
         self.column[frequent] = np.arange(len(frequent))
-        self.matrix = np.zeros((len(texts), len(frequent)), np.float32)
-        rare = []
+        nothing = np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.float32)
+        common, rare = [nothing], [nothing]
         for rows, columns, weights in parts:
             at = self.column[columns]
-            self.matrix[rows[at >= 0], at[at >= 0]] = weights[at >= 0]
+            common.append((rows[at >= 0], at[at >= 0], weights[at >= 0]))
             rare.append((rows[at < 0], columns[at < 0], weights[at < 0]))
-        rows, columns, weights = (np.concatenate(x) for x in zip(*rare)) if rare else (np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.float32))
+        del parts
+        self.common = tuple(np.concatenate(x) for x in zip(*common))
+        del common
+        rows, columns, weights = (np.concatenate(x) for x in zip(*rare))
+        del rare
         order = np.argsort(columns, kind="stable")
         self.postings = rows[order], weights[order]
         self.starts = np.append(0, np.cumsum(np.bincount(columns, minlength=len(idf))))
@@ -120,15 +124,25 @@ class ToxicIndex:
     def cosines(self, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
         """The cosine of each of ``size`` vectors with each example."""
         at = self.column[columns]
-        dense = np.zeros((size, self.matrix.shape[1]), np.float32)
+        dense = np.zeros((size, self.width), np.float32)
         dense[rows[at >= 0], at[at >= 0]] = weights[at >= 0]
-        found = dense @ self.matrix.T
+        found = np.empty((size, len(self.toxic)), np.float32)
+        for low in range(0, len(self.toxic), BLOCK):
+            high = min(low + BLOCK, len(self.toxic))
+            a, b = np.searchsorted(self.common[0], [low, high])
+            examples, terms, held = (x[a:b] for x in self.common)
+            matrix = np.zeros((high - low, self.width), np.float32)
+            matrix[examples - low, terms] = held
+            found[:, low:high] = dense @ matrix.T
         rows, columns, weights = rows[at < 0], columns[at < 0], weights[at < 0]
-        counts = self.starts[columns + 1] - self.starts[columns]
-        posting = np.arange(counts.sum()) + np.repeat(self.starts[columns] - (np.cumsum(counts) - counts), counts)
-        examples, held = (x[posting] for x in self.postings)
-        place = np.repeat(rows, counts) * len(self.toxic) + examples
-        found += np.bincount(place, held * np.repeat(weights, counts), found.size).reshape(found.shape)
+        for low in range(0, size, 16):
+            a, b = np.searchsorted(rows, [low, low + 16])
+            first = self.starts[columns[a:b]]
+            counts = self.starts[columns[a:b] + 1] - first
+            posting = np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
+            place = np.repeat((rows[a:b] - low) * len(self.toxic), counts) + self.postings[0][posting]
+            part = found[low:low + 16]
+            part += np.bincount(place, self.postings[1][posting] * np.repeat(weights[a:b], counts), part.size).reshape(part.shape)
         return found
 
     def nearest(self, columns: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
