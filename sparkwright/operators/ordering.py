@@ -110,6 +110,20 @@ def global_row_number(
     return d.drop("_grn_bk", "_grn_off")
 
 
+def total_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """0-based rank of every row of ``df`` under a total order, however its leading keys repeat.
+
+    A distributed sort places the rows; each partition numbers its own and is shifted by the rows before it.
+    """
+    placed = df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    shifts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    inside = F.col("_at") - F.shiftleft("_part", 33)
+    return placed.withColumn("_part", part).join(F.broadcast(shifts), "_part").withColumn(name, inside + F.col("_before")).drop("_at", "_part", "_before")
+
+
 def drawn_row_number(
     df: DataFrame, draw: Column, ties: str, by: Sequence[str] = (), name: str = "rank", rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
