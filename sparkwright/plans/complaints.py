@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.text import mask_amounts, word_tokens
 from sparkwright.operators.profiling import equal_width_bins, missing_profile, value_counts
+from sparkwright.operators.sampling import sample_per_group
 from sparkwright.operators.text import encode_sequences, frequency_vocabulary, tfidf, with_bigrams
 from sparkwright.sources import read_table
 
@@ -98,6 +99,12 @@ def complaint_word_sequences(spark, data_dir):
     return word_sequences(text_prepare(_complaints(spark, data_dir)))
 
 
+def complaint_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 200 narrated complaints of each product for labelling by hand, weighted back to all of them."""
+    narrated = _complaints(spark, data_dir).where(F.col("narrative").isNotNull()).select("complaint_id", "product", "narrative")
+    return sample_per_group(narrated, "complaint_id", "product", 200)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 _RELIEF = ("CASE WHEN company_response IN ('Closed with monetary relief', 'Closed with non-monetary relief') "
