@@ -59,9 +59,12 @@ def relief_pipeline(vocab: int = 2000, reg: float = 0.3) -> Pipeline:
     ])
 
 
-def split(df: DataFrame, share: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    u = hash_unit("relief-split", "complaint_id")
-    return df.where(u < share), df.where(u >= share)
+def is_train(share: float = 0.8) -> Column:
+    return hash_unit("relief-split", "complaint_id") < share
+
+
+def split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return df.where(is_train()), df.where(~is_train())
 
 
 def model_rows(df: DataFrame) -> DataFrame:

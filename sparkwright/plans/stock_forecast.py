@@ -19,6 +19,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkwright.functions.columns import safe_div
 from sparkwright.functions.text import composite_id
 from sparkwright.operators.panel import dense_periods
 from sparkwright.plans.stock import ORIGIN_YEAR, PANEL_KEYS, _reports, clean_stock_panel
@@ -61,12 +62,13 @@ def samples(feats: DataFrame, values: DataFrame) -> DataFrame:
         "target_month", (F.pmod(F.col("target") - 1, F.lit(12)) + 1).cast("double"))
 
 
-def distribution_forecast(reports: DataFrame, sites: DataFrame) -> DataFrame:
-    """(ID, prediction) for every pair that reported in 2019 and each forecast month."""
-    spark = reports.sparkSession
-    cleaned, _ = clean_stock_panel(reports)
-    origin = origin_period()
-    panel = cleaned.where(F.col("period") <= origin)
+def forecast_pairs(panel: DataFrame, sites: DataFrame, origin: int, pairs: DataFrame) -> DataFrame:
+    """site_code, product_code, h and prediction for each of ``pairs`` and each horizon after ``origin``.
+
+    Only rows of ``panel`` up to the period ``origin`` are read. Pairs without a report by then get a
+    prediction too, from features that stay missing.
+    """
+    panel = panel.where(F.col("period") <= origin)
     values = panel.select(*PANEL_KEYS, "period", F.col("stock_distributed").alias("y"))
     types = sites.select("site_code", "site_type")
     # One row per site type, so this unpartitioned ranking is bounded by the type list.
@@ -81,16 +83,20 @@ def distribution_forecast(reports: DataFrame, sites: DataFrame) -> DataFrame:
     asm = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=30, maxDepth=8, seed=29).fit(
         asm.transform(train.select(*filled, "label")))
-    requested = cleaned.where(F.col("year") == FORECAST_YEAR).select(*PANEL_KEYS).distinct()
-    future = requested.join(samples(feats.where(F.col("period") == origin), values), PANEL_KEYS, "left")
-    # Pairs without a report up to June still get a row; their features stay missing (-1).
-    future = requested.crossJoin(spark.createDataFrame([(h,) for h in HORIZONS], "h int")).join(
+    future = pairs.join(samples(feats.where(F.col("period") == origin), values), PANEL_KEYS, "left")
+    future = pairs.crossJoin(panel.sparkSession.createDataFrame([(h,) for h in HORIZONS], "h int")).join(
         future.drop("period"), PANEL_KEYS + ["h"], "left")
     scored = model.transform(asm.transform(future.select(*PANEL_KEYS, *filled)))
-    month = (F.lit(FORECAST_MONTHS[0] - 1) + F.col("h").cast("int")).cast("string")
-    return scored.select(
-        composite_id(F.lit(str(FORECAST_YEAR)), month, F.col("site_code"), F.col("product_code")).alias("ID"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"))
+    return scored.select(*PANEL_KEYS, F.col("h").cast("int").alias("h"), F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"))
+
+
+def distribution_forecast(reports: DataFrame, sites: DataFrame) -> DataFrame:
+    """(ID, prediction) for every pair that reported in 2019 and each forecast month."""
+    cleaned, _ = clean_stock_panel(reports)
+    requested = cleaned.where(F.col("year") == FORECAST_YEAR).select(*PANEL_KEYS).distinct()
+    month = (F.lit(FORECAST_MONTHS[0] - 1) + F.col("h")).cast("string")
+    return forecast_pairs(cleaned, sites, origin_period(), requested).select(
+        composite_id(F.lit(str(FORECAST_YEAR)), month, F.col("site_code"), F.col("product_code")).alias("ID"), "prediction")
 
 
 def stock_distribution_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +105,26 @@ def stock_distribution_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     path = work_dir(spark, "stock_distribution_forecast")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def forecast_backtest(reports: DataFrame, sites: DataFrame, first_month: int = 4) -> DataFrame:
+    """month, n, rmse and r2 of forecasts for three months of 2019 made from what was known before them.
+
+    Every panel row of these months is predicted. A month without rows has n 0 and no errors; r2 is null
+    where all true values are equal.
+    """
+    cleaned = clean_stock_panel(reports)[0].checkpoint()
+    origin = origin_period() - (FORECAST_MONTHS[0] - first_month)
+    known = cleaned.where((F.col("period") > origin) & (F.col("period") <= origin + len(HORIZONS)))
+    truth = known.select(*PANEL_KEYS, (F.col("period") - origin).alias("h"), F.col("stock_distributed").alias("y"))
+    predicted = forecast_pairs(cleaned, sites, origin, truth.select(*PANEL_KEYS).distinct())
+    errors = truth.join(predicted, PANEL_KEYS + ["h"]).groupBy("h").agg(
+        F.count("y").alias("n"), F.avg((F.col("prediction") - F.col("y")) ** 2).alias("mse"), F.var_pop("y").alias("variance"))
+    months = reports.sparkSession.createDataFrame([(h, first_month + h - 1) for h in HORIZONS], "h int, month int")
+    return months.join(errors, "h", "left").select(
+        "month", F.coalesce("n", F.lit(0)).alias("n"), F.sqrt("mse").alias("rmse"), (1 - safe_div(F.col("mse"), F.col("variance"))).alias("r2"))
+
+
+def stock_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the distribution forecast in April, May and June 2019."""
+    return forecast_backtest(_reports(spark, data_dir), read_table(spark, data_dir, "stock_sites"))

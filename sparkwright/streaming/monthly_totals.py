@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.session import work_dir
 from sparkwright.sources.tables import SCHEMAS
+from sparkwright.streaming.keyed_table import current_rows, stream_path, upsert
 
 KEY = ["date_block_num", "shop_id"]
 
@@ -31,21 +32,6 @@ KEY = ["date_block_num", "shop_id"]
 SCHEMA = "date_block_num int, shop_id bigint, units double, revenue double"
 
 
-def _place(spark: SparkSession, path: str):
-    """A path and the file system that holds it."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def stream_path(spark: SparkSession, path: str) -> str:
-    """A file stream reads folders or globs; a single file is named by a one-entry glob."""
-    place, files = _place(spark, path)
-    if not any(c in path for c in "*?{[") and files.exists(place) and files.getFileStatus(place).isFile():
-        folder, name = os.path.split(path)
-        return os.path.join(folder, "{" + name + "}")
-    return path
-
-
 def receipt_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Receipts as a stream of Parquet files below ``source`` (a folder, a glob or one file)."""
     reader = spark.readStream.schema(SCHEMAS["shop_item_daily"])
@@ -59,34 +45,6 @@ def running_totals_per_shop(receipts: DataFrame) -> DataFrame:
         F.sum("item_cnt_day").alias("units"), F.sum(F.col("item_price") * F.col("item_cnt_day")).alias("revenue"))
 
 
-def _version(table: str, batch_id: int) -> str:
-    return os.path.join(table, f"version={batch_id}")
-
-
-def complete_versions(spark: SparkSession, table: str) -> list[int]:
-    """The batches whose version of the table is completely written, oldest first."""
-    place, files = _place(spark, os.path.join(table, "version=*", "_SUCCESS"))
-    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in files.globStatus(place) or [])
-
-
-def _upsert(table: str):
-    made: list[str] = []
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = [v for v in complete_versions(spark, table) if v < batch_id]
-        rows = batch
-        if earlier:
-            old = spark.read.schema(SCHEMA).parquet(_version(table, earlier[-1]))
-            rows = old.join(batch.select(*KEY), [old[k].eqNullSafe(batch[k]) for k in KEY], "left_anti").unionByName(batch)
-        rows.write.mode("overwrite").parquet(_version(table, batch_id))
-        made.append(_version(table, batch_id))
-        while len(made) > 2:  # the last but one may still be being read
-            place, files = _place(spark, made.pop(0))
-            files.delete(place, True)
-    return write
-
-
 def run_monthly_totals(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Process every receipt file that has arrived, at most ``files_per_batch`` at a time if given, then stop.
 
@@ -95,14 +53,13 @@ def run_monthly_totals(spark: SparkSession, source: str, table: str, checkpoint:
     """
     totals = running_totals_per_shop(receipt_stream(spark, source, files_per_batch))
     query = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(_upsert(table)).trigger(availableNow=True).start())
+             .foreachBatch(upsert(table, KEY, SCHEMA)).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def current_totals(spark: SparkSession, table: str) -> DataFrame:
     """The upserted table: one row per month and shop."""
-    versions = complete_versions(spark, table)
-    return spark.read.schema(SCHEMA).parquet(_version(table, versions[-1])) if versions else spark.createDataFrame([], SCHEMA)
+    return current_rows(spark, table, SCHEMA)
 
 
 def sales_monthly_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from sparkwright.plans import cohort, cohort_models, complaint_model, forecast,
 from sparkwright.operators.evaluation import c_index
 from sparkwright.plans.survival import harrell_c
 from sparkwright.sources import read_table
-from sparkwright.streaming.monthly_totals import MONTHLY_TOTALS_SQL, complete_versions, current_totals, run_monthly_totals
+from sparkwright.streaming.keyed_table import complete_versions
+from sparkwright.streaming.monthly_totals import MONTHLY_TOTALS_SQL, current_totals, run_monthly_totals
 
 
 def test_blend_matches_sql(spark):
