@@ -45,9 +45,9 @@ def adaboost_stumps(df: DataFrame, features: Sequence[str], label: str, rounds:
     threshold, then sign +1.
     """
     spark = df.sparkSession
-    cur = df.select(*features, F.col(label).alias("_y"))
-    n = cur.count()
-    cur = cur.withColumn("_w", F.lit(1.0 / n)).checkpoint()
+    # rows with equal values keep equal weights, so a round handles distinct values with their summed weight
+    cur = df.groupBy(*features, F.col(label).alias("_y")).agg(F.count(F.lit(1)).alias("_w"))
+    cur = cur.withColumn("_w", F.col("_w") / F.lit(float(df.count()))).checkpoint()
     out = []
     for r in range(rounds):
         errs = stump_errors(cur, features, "_y", "_w")

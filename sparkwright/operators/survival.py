@@ -105,7 +105,8 @@ def cox_fit(df: DataFrame, time: str, event: str, covariates: Sequence[str], max
     into the sums of w, w x and w x x' (all rows) and the same over events;
     suffix sums over time give the risk-set moments. Only d-sized vectors and
     d x d matrices reach the driver, where the step is solved. Covariates are
-    centred first for stability; coefficients are unaffected.
+    centred first for stability; coefficients are unaffected. Raises if the
+    steps don't settle within ``max_iter``.
     """
     cov = list(covariates)
     k = len(cov)
@@ -152,6 +153,8 @@ def cox_fit(df: DataFrame, time: str, event: str, covariates: Sequence[str], max
         info = hess
         if np.max(np.abs(step)) < tol:
             break
+    else:
+        raise ValueError(f"the Cox fit has not converged after {max_iter} steps")
     se = np.sqrt(np.diag(np.linalg.inv(info)))
     x.unpersist()
     spark = df.sparkSession

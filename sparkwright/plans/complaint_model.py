@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import logging
 import math
-import random
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from sparkwright.functions.columns import hash_unit
 from sparkwright.functions.text import mask_amounts
 from sparkwright.operators.evaluation import auc_table
-from sparkwright.operators.ordering import drawn_row_number
 from sparkwright.plans.complaints import relief
 from sparkwright.session import work_dir
 from sparkwright.sources import read_table
@@ -108,37 +108,43 @@ def field_parts(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out
 
 
-def permutation_importance(parts: DataFrame, key: str, label: str, features: list[str], reps: int = 100, seed: int = 31) -> DataFrame:
+def permutation_importance(
+    parts: DataFrame, key: str, label: str, features: list[str], reps: int = 100, seed: int = 31, rows_per_chunk: int = 100_000,
+) -> DataFrame:
     """Per feature: baseline AUC, mean AUC over ``reps`` shuffles of that feature, and their difference.
 
-    ``parts`` has what each feature adds to the score. Rows are numbered once in a random order; shuffle r
-    gives row i the part of row (a_r i + b_r) mod n, which is a permutation as a_r has no factor in common
-    with n. All shuffles of all features are scored in one grouped pass over numbers.
+    ``parts`` has what each feature adds to the score. Rows are dealt at random into chunks that fit one task;
+    each chunk shuffles the feature among its own rows and compares positives with negatives there. Chunks count
+    by their pairs. So the table is shuffled once, not once for each repetition.
     """
-    spark = parts.sparkSession
-    rows = drawn_row_number(parts, hash_unit(seed, key), key, name="_i").select("_i", label, *features).checkpoint()
-    n = rows.count()
-    rng = random.Random(seed)
-    steps = []
-    for r in range(reps):
-        a = rng.randrange(1, min(max(n, 2), 2**20))
-        while math.gcd(a, max(n, 1)) > 1:
-            a += 1
-        steps.append((r, a, rng.randrange(max(n, 1))))
-    moves = F.broadcast(spark.createDataFrame(steps, "rep int, _times long, _plus long"))  # one row per shuffle
     total = sum((F.col(f) for f in features), F.lit(0.0))
-    wanted = rows.select("_i", label, *[(total - F.col(f)).alias(f"_rest_{f}") for f in features]).crossJoin(moves).withColumn(
-        "_from", (F.col("_i") * F.col("_times") + F.col("_plus")) % max(n, 1)).drop("_i")
-    moved = wanted.join(rows.select(F.col("_i").alias("_from"), *features), "_from")
-    scores = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), (F.col(f"_rest_{f}") + F.col(f)).alias("score")) for f in features]))
-    shuffled = auc_table(moved.select("rep", label, scores.alias("_s")).select("rep", label, "_s.*"), ["feature", "rep"], label, "score")
-    base = auc_table(rows.select(label, total.alias("score")), [], label, "score").first()["auc"]
-    means = {r["feature"]: r["auc"] for r in shuffled.groupBy("feature").agg(F.avg("auc").alias("auc")).collect()}
+    chunks = math.ceil(parts.count() / rows_per_chunk) or 1
+    dealt = parts.select(key, F.col(label).alias("y"), *features, F.floor(hash_unit(seed, key) * chunks).cast("int").alias("chunk"))
+
+    def shuffle(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(key)
+        rng = np.random.default_rng([seed, int(rows["chunk"].iloc[0])])
+        positive, x = rows["y"].to_numpy() == 1, rows[features].to_numpy(float)
+        pairs = int(positive.sum()) * int((~positive).sum())
+        found = []
+        for i in range(len(features) if pairs else 0):
+            rest, areas = x.sum(axis=1) - x[:, i], []
+            for _ in range(reps):
+                scores = rest + rng.permutation(x[:, i])
+                negatives = np.sort(scores[~positive])
+                areas.append(sum(np.searchsorted(negatives, scores[positive], side).mean() for side in ("left", "right")) / 2 / len(negatives))
+            found.append((features[i], float(np.mean(areas)), float(pairs)))
+        return pd.DataFrame(found, columns=["feature", "auc", "pairs"])
+
+    shuffled = dealt.groupBy("chunk").applyInPandas(shuffle, "feature string, auc double, pairs double")
+    means = {r["feature"]: r["auc"] for r in shuffled.groupBy("feature").agg((F.sum(F.col("auc") * F.col("pairs")) / F.sum("pairs")).alias("auc")).collect()}
+    base = auc_table(parts.select(label, total.alias("score")), [], label, "score").first()["auc"]
     found = [(f, base, means.get(f), None if base is None else base - means[f]) for f in features]
-    return spark.createDataFrame(found, "feature string, baseline_auc double, permuted_auc double, importance double")
+    return parts.sparkSession.createDataFrame(found, "feature string, baseline_auc double, permuted_auc double, importance double")
 
 
 def complaint_relief_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the relief model's held-out AUC drops when each input column is shuffled."""
     train, test = split(narrated(spark, data_dir))
-    return permutation_importance(field_parts(fit_relief_model(train), test), "complaint_id", "relief", INPUTS)
+    parts = field_parts(fit_relief_model(train), test).checkpoint()
+    return permutation_importance(parts, "complaint_id", "relief", INPUTS)

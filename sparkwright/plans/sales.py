@@ -171,6 +171,7 @@ def item_target_encoding(panel: DataFrame, horizon: int = HORIZON, k: int = 5) -
     All fold statistics come from one (item, fold) aggregate: the mean outside
     fold f is (item total - fold total) / (item count - fold count).
     """
+    panel = panel.select(*KEYS, "item_cnt_month").checkpoint()  # read by the folds, their sums and the result
     train = panel.where(F.col("date_block_num") < horizon)
     test = panel.where(F.col("date_block_num") >= horizon)
     # Non-negative ids keep the zero-padded text buckets in numeric order.

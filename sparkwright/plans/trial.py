@@ -97,9 +97,13 @@ def trial_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_outcome_model(rows: DataFrame, features: list[str]):
+    """An unpenalised logistic model of outcome, fitted until it converges; raises if it doesn't."""
     vec = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
-    return LogisticRegression(featuresCol="features", labelCol="outcome", regParam=0.0, maxIter=200,
-                              tol=1e-10, standardization=False).fit(vec.withColumn("outcome", F.col("outcome").cast("double")))
+    fit = LogisticRegression(featuresCol="features", labelCol="outcome", regParam=0.0, maxIter=1000, tol=1e-10, standardization=False)
+    model = fit.fit(vec.withColumn("outcome", F.col("outcome").cast("double")))
+    if model.summary.totalIterations >= fit.getMaxIter():
+        raise ValueError(f"the outcome model has not converged after {fit.getMaxIter()} iterations")
+    return model
 
 
 def treatment_odds_ratio(df: DataFrame) -> tuple[float, object]:
