@@ -29,7 +29,8 @@ NEIGHBOURS = 15
 BATCH, BLOCK = 500, 2_000
 #: Terms in more than this share of the examples are columns of the matrix.
 FREQUENT = 0.05
-BEGINNINGS = (3, 4, 5, 6)
+#: Terms are the first so many letters of each word; lengths between or below these add nothing to what they tell.
+BEGINNINGS = (4, 6)
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
