@@ -8,6 +8,8 @@ distinct piece goes through the tokenizer once per task and is looked up after.
 from __future__ import annotations
 
 import os
+import sys
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,9 @@ import pyarrow.compute as pc
 
 #: A task forgets its known pieces beyond this many, to bound its memory.
 KNOWN_PIECES = 800_000
+#: Letters that the vocabulary reads as a letter and a mark; the mark does join the punctuation after it.
+MARKED = "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if c.isalpha() and unicodedata.category(unicodedata.normalize("NFC", c.lower())[-1])[0] == "M")
+SPLIT = rf"([^\P{{L}}{MARKED}])([!-/:-@\[-`{{-~])"
 
 
 class PieceTokenizer:
@@ -28,7 +33,7 @@ class PieceTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, ends): the ids of all texts one after another, and where each text's ids end."""
-        spaced = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), r"([\p{L}])([!-/:-@\[-`{-~])", r"\1 \2")
+        spaced = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), SPLIT, r"\1 \2")
         words = pc.ascii_split_whitespace(spaced)
         ends = np.asarray(words.offsets)[1:] - words.offsets[0].as_py()
         coded = pc.dictionary_encode(words.flatten())

@@ -128,6 +128,16 @@ def test_packing_places_every_token_once(docs):
     assert got.length.sum() == sum(len(plain.encode(r[1] or "", add_special_tokens=False).ids) + 1 for r in corpus())
 
 
+def test_every_letter_before_punctuation_gets_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    texts = [f"a{c}.b {c}!" for c in map(chr, range(0x3000)) if c.isalpha()]
+    ids, ends = PieceTokenizer(path).encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_bins_are_nearly_full():
     rng = random.Random(2)
     lengths = Counter(rng.randint(1, 2048) for _ in range(30_000))
