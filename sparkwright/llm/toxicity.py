@@ -27,6 +27,8 @@ EXAMPLES = 16_000
 NEIGHBOURS = 15
 #: Texts that are compared at once, and examples whose matrix is laid out for them at a time.
 BATCH, BLOCK = 500, 2_000
+#: Entries of the inverted index that are added up at a time.
+POSTINGS = 1_000_000
 #: Terms in more than this share of the examples are columns of the matrix.
 FREQUENT = 0.05
 #: Terms are the first so many letters of each word; lengths between or below these add nothing to what they tell.
@@ -136,14 +138,18 @@ class ToxicIndex:
             matrix[examples - low, terms] = held
             found[:, low:high] = dense @ matrix.T
         rows, columns, weights = rows[at < 0], columns[at < 0], weights[at < 0]
-        for low in range(0, size, 16):
-            a, b = np.searchsorted(rows, [low, low + 16])
-            first = self.starts[columns[a:b]]
-            counts = self.starts[columns[a:b] + 1] - first
-            posting = np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
-            place = np.repeat((rows[a:b] - low) * len(self.toxic), counts) + self.postings[0][posting]
-            part = found[low:low + 16]
-            part += np.bincount(place, self.postings[1][posting] * np.repeat(weights[a:b], counts), part.size).reshape(part.shape)
+        first = self.starts[columns]
+        counts = self.starts[columns + 1] - first
+        upto, a = np.cumsum(counts), 0
+        while a < len(rows):  # a long text alone can have millions of postings
+            b = min(np.searchsorted(upto, upto[a] - counts[a] + POSTINGS, "right"), np.searchsorted(rows, rows[a] + 16))
+            b = max(int(b), a + 1)
+            n = counts[a:b]
+            posting = np.arange(n.sum()) + np.repeat(first[a:b] - (np.cumsum(n) - n), n)
+            place = np.repeat((rows[a:b] - rows[a]) * len(self.toxic), n) + self.postings[0][posting]
+            part = found[rows[a]:rows[b - 1] + 1]
+            part += np.bincount(place, self.postings[1][posting] * np.repeat(weights[a:b], n), part.size).reshape(part.shape)
+            a = b
         return found
 
     def nearest(self, columns: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
