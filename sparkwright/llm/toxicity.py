@@ -62,8 +62,8 @@ def term_counts(texts: pa.Array, terms: pa.Array | None = None) -> tuple[np.ndar
     return pairs // (len(terms) + 1), pairs % (len(terms) + 1), n
 
 
-def weighted_terms(examples: DataFrame) -> tuple[list[str], np.ndarray]:
-    """All terms of the examples (text, toxic), and how much more each weighs for its tie to toxicity.
+def weighted_terms(examples: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """All terms of the examples (text, toxic), how much more each weighs for its tie to toxicity, and how many hold it.
 
     The factor is 1 plus the root of the log-likelihood ratio for terms that are more frequent in toxic
     examples than in all, and 1 for the others.
@@ -81,41 +81,41 @@ def weighted_terms(examples: DataFrame) -> tuple[list[str], np.ndarray]:
     found = examples.mapInArrow(count, "term string, toxic long, n long").groupBy("term").agg(F.sum("toxic").alias("t"), F.sum("n").alias("n")).toArrow().sort_by("term")
     t, n = (found.column(k).to_numpy().astype(float) for k in ("t", "n"))
     if not toxic or not clean:
-        return found.column("term").to_pylist(), np.ones(len(t))
+        return found.column("term").to_pylist(), np.ones(len(t)), n.astype(np.int64)
     share = n / (toxic + clean)
     part = lambda seen, size: seen * np.log(np.maximum(seen, 0.5) / (share * size))
     ratio = np.where(t / toxic > share, 2 * (part(t, toxic) + part(n - t, clean)), 0)
-    return found.column("term").to_pylist(), 1 + np.sqrt(np.maximum(ratio, 0))
+    return found.column("term").to_pylist(), 1 + np.sqrt(np.maximum(ratio, 0)), n.astype(np.int64)
 
 
 class ToxicIndex:
     """Labelled vectors: a matrix for frequent terms, an inverted index for the others."""
 
-    def __init__(self, terms: list[str] | pa.Array, idf: np.ndarray, texts: pa.Array, toxic: np.ndarray, ids: np.ndarray):
+    def __init__(self, terms: list[str] | pa.Array, idf: np.ndarray, seen: np.ndarray, texts: pa.Array, toxic: np.ndarray, ids: np.ndarray):
+        """``seen`` tells how many of ``texts`` hold each term, so that every entry goes straight to its place."""
         self.terms, self.idf, self.base = pa.array(terms, pa.string()), idf, float(toxic.mean()) if len(toxic) else 0.0
         self.toxic, self.ids = toxic.astype(float), ids
-        parts = []
-        for at in range(0, len(texts), 250):  # what a slice needs for counting is many times its vectors
-            rows, columns, weights = self.vectors(texts.slice(at, 250))
-            parts.append(((rows + at).astype(np.int32), columns.astype(np.int32), weights.astype(np.float32)))
-        seen = sum((np.bincount(c, minlength=len(idf)) for _, c, _ in parts), np.zeros(len(idf), np.int64))
         frequent = np.flatnonzero(seen > FREQUENT * len(texts))
         self.width, self.column = len(frequent), np.full(len(idf), -1, np.int32)
         self.column[frequent] = np.arange(len(frequent))
-        nothing = np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0, np.float32)
-        common, rare = [nothing], [nothing]
-        for rows, columns, weights in parts:
+        shared = int(seen[frequent].sum())
+        self.common = np.empty(shared, np.int32), np.empty(shared, np.int32), np.empty(shared, np.float32)
+        self.starts = np.append(0, np.cumsum(np.where(self.column < 0, seen, 0)))
+        self.postings = np.empty(self.starts[-1], np.int32), np.empty(self.starts[-1], np.float32)
+        free, filled = self.starts[:-1].copy(), 0
+        for low in range(0, len(texts), 250):  # what a slice needs for counting is many times its vectors
+            rows, columns, weights = self.vectors(texts.slice(low, 250))
             at = self.column[columns]
-            common.append((rows[at >= 0], at[at >= 0], weights[at >= 0]))
-            rare.append((rows[at < 0], columns[at < 0], weights[at < 0]))
-        del parts
-        self.common = tuple(np.concatenate(x) for x in zip(*common))
-        del common
-        rows, columns, weights = (np.concatenate(x) for x in zip(*rare))
-        del rare
-        order = np.argsort(columns, kind="stable")
-        self.postings = rows[order], weights[order]
-        self.starts = np.append(0, np.cumsum(np.bincount(columns, minlength=len(idf))))
+            n = int((at >= 0).sum())
+            for held, values in zip(self.common, (rows + low, at, weights)):
+                held[filled:filled + n] = values[at >= 0]
+            filled += n
+            order = np.flatnonzero(at < 0)
+            order = order[np.argsort(columns[order], kind="stable")]
+            terms_here, begins, sizes = np.unique(columns[order], return_index=True, return_counts=True)
+            place = np.repeat(free[terms_here] - begins, sizes) + np.arange(len(order))
+            self.postings[0][place], self.postings[1][place] = rows[order] + low, weights[order]
+            free[terms_here] += sizes
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(row, term, weight) of unit-length TF-IDF vectors."""
@@ -182,7 +182,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, examples:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     drawn = known.where(learn).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
     sample = saved(texts.join(F.broadcast(drawn), "doc_id"))  # at most ``examples`` rows are broadcast
-    terms, ties = weighted_terms(sample.withColumn("toxic", F.col("toxic").cast("long")))
+    terms, ties, seen_in_examples = weighted_terms(sample.withColumn("toxic", F.col("toxic").cast("long")))
     names = docs.sparkSession.sparkContext.broadcast(pa.array(terms, pa.string()))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +200,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, examples:
     n[counted.column("term").to_numpy()] = counted.column("n").to_numpy()  # the number of documents comes last
     idf = np.log((1 + n[-1]) / (1 + n[:-1])) + 1
     known = sample.select("doc_id", F.col("toxic").cast("long").alias("toxic"), "text").toArrow().sort_by("doc_id").combine_chunks()
-    parts = idf * ties, pa.array(known.column("text").to_pylist(), pa.string()), known.column("toxic").to_numpy(), known.column("doc_id").to_numpy()
+    parts = idf * ties, seen_in_examples, pa.array(known.column("text").to_pylist(), pa.string()), known.column("toxic").to_numpy(), known.column("doc_id").to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast({"parts": parts})
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

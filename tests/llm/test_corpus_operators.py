@@ -198,13 +198,15 @@ def test_toxicity_weighs_whole_texts(spark):
     assert got == {1000: 0, 1001: 1}
 
 
-def test_nearest_examples_match_all_cosines():
+@pytest.mark.parametrize("letters", ["abc", "abcdefgh"])  # all terms frequent, or all rare
+def test_nearest_examples_match_all_cosines(letters):
     import numpy as np
 
     rng = random.Random(8)
-    terms = [f"3{a}{b}{c}" for a in "abc" for b in "abc" for c in "abc"]
+    terms = sorted(f"{n}{a}{b}{c}" for a in letters for b in letters for c in letters for n in toxicity.BEGINNINGS)
     texts = pa.array([" ".join(rng.choices([t[1:] for t in terms], k=rng.randint(1, 6))) for _ in range(500)])
-    index = toxicity.ToxicIndex(terms, np.ones(len(terms)), texts, np.arange(500) % 2, np.arange(500))
+    seen = np.bincount(toxicity.term_counts(texts, pa.array(terms))[1], minlength=len(terms))
+    index = toxicity.ToxicIndex(terms, np.ones(len(terms)), seen, texts, np.arange(500) % 2, np.arange(500))
     rows, columns, weights = index.vectors(texts)
     dense = np.zeros((500, len(terms)))
     dense[rows, columns] = weights
