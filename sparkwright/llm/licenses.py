@@ -4,22 +4,20 @@ Texts are read as lower-case words, so it doesn't matter how lines are wrapped.
 Every run of words is held against each template by the Dice coefficient of their
 word bigrams. A run of a bigrams, c of them in a template of b, reaches d if
 2c - da >= db, so the best run is the one of largest sum where each bigram adds
-2 - d if the template has it and -d if not: one pass finds it. All of it happens
-inside the row: nothing is shuffled.
+2 - d if the template has it and -d if not: one pass finds it. Templates of which
+a text has too few bigrams are passed over. All of it is column expressions inside
+the row: nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from pathlib import Path
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm.rows import documents
-from sparkwright.llm.word_hashes import text_slices
 
 #: Notices as they commonly stand in files and pages.
 NOTICES = {
@@ -47,6 +45,8 @@ HEADERS = {
     "LGPL-2.1": _GNU.format("Lesser General", "2.1"), "LGPL-3.0": _GNU.format("Lesser General", 3),
 }
 DICE = 0.8
+#: Characters of words, as the inside of a character class.
+LETTERS = r"\p{L}\p{N}"
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -61,68 +61,76 @@ def _bigrams(text: str) -> list[tuple[str, str]]:
     return list(zip(words, words[1:]))
 
 
-def _best_run(places: list[int], dice: float) -> tuple[int, int]:
-    """First and last bigram of the run of largest sum, from the places of the bigrams that the template has."""
-    best, total, start, last, run = 0.0, 0.0, places[0], places[0] - 1, (places[0], places[0])
-    for at in places:
-        total -= dice * (at - last - 1)
-        if total <= 0:
-            total, start = 0.0, at
-        total += 2 - dice
-        last = at
-        if total > best:
-            best, run = total, (start, at)
-    return run
-
-
-def find_licenses(text: str, sets: list[tuple[str, set]], index: dict, dice: float = DICE) -> list[tuple[str, float, str]]:
-    """(licence, dice, notice) of every licence in a text. Where runs overlap, the one that shares most with its template counts."""
-    pairs = _bigrams(text)
-    places: dict[int, list[int]] = {}
-    for at, pair in enumerate(pairs):
-        for k in index.get(pair, ()):
-            places.setdefault(k, []).append(at)
-    runs = []
-    for k, found in places.items():
-        name, own = sets[k]
-        if (2 - dice) * len(found) >= dice * len(own) - 1e-9:
-            a, b = _best_run(found, dice)
-            held = set(pairs[a:b + 1])
-            common = len(held & own)
-            score = 2 * common / (len(held) + len(own))
-            if score >= dice:
-                runs.append((common, score, name, a, b))
-    taken: list[tuple] = []
-    for run in sorted(runs, reverse=True):
-        if all(run[2] != t[2] and (run[4] < t[3] or run[3] > t[4]) for t in taken):
-            taken.append(run)
-    words = [m.span() for m in _WORD.finditer(text)] if taken else []
-    return [(name, score, text[words[a][0]:words[b + 1][1]]) for _, score, name, a, b in sorted(taken, key=lambda t: t[3])]
+def _pair(words: Column, at: Column) -> Column:
+    return F.concat(F.get(words, at), F.lit(" "), F.get(words, at + 1))
+
+
+def _listed(words: list[str]) -> str:
+    """SQL literals; words are letters and digits only. Thousands of values are parsed far faster than passed one by one."""
+    return ", ".join(f"'{w}'" for w in words)
+
+
+def _best_run(found: Column, dice: float) -> Column:
+    """First and last bigram (a, b) of the run of largest sum, from the ascending places that the template has."""
+    state = lambda best, total, start, last, a, b: F.struct(
+        best.alias("best"), total.alias("total"), start.alias("start"), last.alias("last"), a.alias("a"), b.alias("b"))
+
+    def step(s: Column, hit: Column) -> Column:
+        at = hit["at"]
+        carried = s["total"] - dice * (at - s["last"] - 1)
+        total = F.greatest(carried, F.lit(0.0)) + (2 - dice)
+        start = F.when(carried > 0, s["start"]).otherwise(at)
+        better = total > s["best"]
+        return state(F.greatest(total, s["best"]), total, start, at, F.when(better, start).otherwise(s["a"]), F.when(better, at).otherwise(s["b"]))
+
+    none, zero = F.lit(-1), F.lit(0.0)
+    return F.aggregate(found, state(zero, zero, none, none, none, none), step)
+
+
+def _apart(runs: Column) -> Column:
+    """The runs left when of overlapping ones, and of those of one licence, the first counts."""
+    clash = lambda r, t: (r["license"] == t["license"]) | ((r["b"] >= t["a"]) & (r["a"] <= t["b"]))
+    return F.aggregate(runs, F.slice(runs, 1, 0), lambda taken, r: F.when(
+        F.exists(taken, lambda t: clash(r, t)), taken).otherwise(F.concat(taken, F.array(r))))
 
 
 def scan_licenses(docs: DataFrame, dice: float = DICE) -> DataFrame:
     """Every licence in each row of ``docs`` (doc_id, text): doc_id, license, dice, notice.
 
     ``notice`` is the part of the text that matches. A row with several licences gives one row for each;
-    one without a match, null and empty texts included, gives one row with nulls.
+    one without a match, null and empty texts included, gives one row with nulls. Repeated rows are
+    scanned each; texts may be of any length.
     """
-    sets = [(name, set(_bigrams(text))) for name, text in templates()]
-    index: dict[tuple[str, str], list[int]] = {}
-    for k, (_, own) in enumerate(sets):
-        for pair in own:
-            index.setdefault(pair, []).append(k)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                found = [(i, *hit) for i, t in enumerate(part.column("text").to_pylist()) for hit in find_licenses(t or "", sets, index, dice) or [(None, None, None)]]
-                rows, names, scores, notices = zip(*found)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(rows)), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(notices, pa.string())],
-                    ["doc_id", "license", "dice", "notice"])
-
+    owned = [(name, sorted({f"{a} {b}" for a, b in _bigrams(text)})) for name, text in templates()]
+    known = sorted({pair for _, own in owned for pair in own})
+    openers = sorted({pair.split(" ")[0] for pair in known})
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(scan, "doc_id long, license string, dice double, notice string")
+    words = F.split(F.lower(F.trim(F.regexp_replace("text", rf"[^{LETTERS}]+", " "))), " ")
+    texts = texts.withColumn("words", words)
+    places = F.array_compact(F.expr(
+        f"transform(words, (w, i) -> CASE WHEN w IN ({_listed(openers)}) AND concat(w, ' ', get(words, i + 1)) IN ({_listed(known)}) THEN i END)"))
+    texts = texts.withColumn("hits", F.transform(places, lambda i: F.struct(i.alias("at"), _pair(F.col("words"), i).alias("pair"))))
+
+    # a run of Dice coefficient d has at least d / (2 - d) of the template's bigrams
+    enough = lambda found, size: (2 - dice) * F.size(found) >= dice * size - 1e-9
+    against = lambda name, own: F.struct(
+        F.lit(name).alias("license"), F.lit(len(own)).alias("size"), F.expr(f"filter(hits, h -> h.pair IN ({_listed(own)}))").alias("found"))
+    candidates = F.filter(F.array(*[against(name, own) for name, own in owned]), lambda c: enough(c["found"], c["size"]))
+    texts = texts.withColumn("candidates", F.when(enough(F.col("hits"), min(len(own) for _, own in owned)), candidates))
+    texts = texts.withColumn("runs", F.transform("candidates", lambda c: F.struct(c.alias("of"), _best_run(c["found"], dice).alias("run"))))
+
+    def scored(r: Column) -> Column:
+        a, b = r["run"]["a"], r["run"]["b"]
+        held = F.size(F.array_distinct(F.transform(F.sequence(a, b), lambda i: _pair(F.col("words"), i))))
+        inside = F.filter(r["of"]["found"], lambda h: h["at"].between(a, b))
+        common = F.size(F.array_distinct(F.transform(inside, lambda h: h["pair"])))
+        return F.struct(common.alias("common"), (2 * common / (held + r["of"]["size"])).alias("dice"), r["of"]["license"].alias("license"), a.alias("a"), b.alias("b"))
+
+    texts = texts.withColumn("scored", F.sort_array(F.filter(F.transform("runs", scored), lambda r: r["dice"] >= dice), asc=False))
+    found = texts.select("doc_id", "text", F.inline_outer(_apart(F.col("scored"))))
+    spelled = F.regexp_extract_all("text", F.lit(rf"[{LETTERS}]+[^{LETTERS}]*"), F.lit(0))
+    notice = F.regexp_replace(F.array_join(F.slice(spelled, F.col("a") + 1, F.col("b") - F.col("a") + 2), ""), rf"[^{LETTERS}]+$", "")
+    return found.select("doc_id", "license", "dice", F.when(F.col("license").isNotNull(), notice).alias("notice"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
