@@ -18,10 +18,13 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm.rows import documents, numbered, saved
@@ -35,31 +38,41 @@ GROUPS = 1024
 SMALL_SHARE = 4
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: Ids of consecutive documents that are packed together when sequences follow the documents' order.
+STRETCH = 2_000_000
+#: A document's place is its file's number times this, plus its row there; a sequence's is a place times the most pieces, plus a piece.
+ROWS_PER_FILE, PIECES_PER_DOCUMENT = 2**26, 2**20
 
 
-def tokenised_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH, with_ids: bool = False) -> DataFrame:
+def _cut(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int, with_ids: bool = False) -> Iterator[pa.RecordBatch]:
+    """The pieces of the texts in ``batches``: piece, start, length, ids_crc32, the ids if asked for, and the other columns first."""
+    tokenizer = PieceTokenizer(vocabulary)
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            ids, ends = tokenizer.encode(part.column("text"))
+            rows, begin = [], 0
+            for doc, end in enumerate(ends.tolist()):
+                own = np.append(ids[begin:end], np.uint32(END_ID)).astype("<u4")
+                begin = end
+                for k, start in enumerate(range(0, len(own), length)):
+                    piece = own[start:start + length]
+                    rows.append((doc, k, start, len(piece), zlib.crc32(piece.tobytes()), piece if with_ids else None))
+            doc, k, start, size, crc, pieces = zip(*rows)
+            others = part.drop_columns(["text"]).take(pa.array(doc))
+            columns = [*others.columns, pa.array(k, pa.int32()), pa.array(start, pa.int64()), pa.array(size, pa.int64()), pa.array(crc, pa.int64())]
+            names = [*others.schema.names, "piece", "start", "length", "ids_crc32"]
+            if with_ids:
+                columns, names = [*columns, pa.array(pieces, pa.list_(pa.int32()))], [*names, "ids"]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+
+def _texts(docs: DataFrame, *others: Column) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *others, F.col("text").cast("string").alias("text"))
+
+
+def tokenised_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """The pieces of each document: its ids and then END_ID, cut every ``length`` ids."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PieceTokenizer(vocabulary)
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                ids, ends = tokenizer.encode(part.column("text"))
-                rows, begin = [], 0
-                for doc, end in enumerate(ends.tolist()):
-                    own = np.append(ids[begin:end], np.uint32(END_ID)).astype("<u4")
-                    begin = end
-                    for k, start in enumerate(range(0, len(own), length)):
-                        piece = own[start:start + length]
-                        rows.append((doc, k, start, len(piece), zlib.crc32(piece.tobytes()), piece if with_ids else None))
-                doc, k, start, size, crc, pieces = zip(*rows)
-                columns = [part.column("doc_id").take(pa.array(doc)), pa.array(k, pa.int32()), pa.array(start, pa.int64()), pa.array(size, pa.int64()), pa.array(crc, pa.int64())]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-                if with_ids:
-                    columns, names = [*columns, pa.array(pieces, pa.list_(pa.int32()))], [*names, "ids"]
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return plain.mapInArrow(cut, PIECES + (", ids array<int>" if with_ids else ""))
+    return _texts(docs).mapInArrow(lambda batches: _cut(batches, vocabulary, length), PIECES)
 
 
 def _fullest(sizes: list[int], left: list[int], room: int) -> dict[int, int]:
@@ -189,6 +202,66 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
         (F.col("begin") + inside % F.col("each") * ranked["length"]).alias("offset"))
 
 
+def _row_place(docs: DataFrame) -> Column:
+    """Where a row stands in the files it was written to in order, or among the partitions if it was not read from files."""
+    try:
+        docs.select("_metadata.file_name", "_metadata.row_index")
+    except AnalysisException:
+        row = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1))
+        return F.spark_partition_id().cast("long") * ROWS_PER_FILE + row
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
+    return F.coalesce(file.try_cast("long"), F.lit(0)) * ROWS_PER_FILE + F.col("_metadata.row_index")
+
+
+def _arranged(pieces: pa.Table, length: int) -> pa.RecordBatch:
+    """``pieces`` of one stretch with sequence_id and offset, sequence by sequence."""
+    sizes = pieces.column("length").to_numpy()
+    by_length = np.argsort(sizes, kind="stable")
+    found, counts = np.unique(sizes, return_counts=True)
+    begins = dict(zip(found.tolist(), (np.cumsum(counts) - counts).tolist()))
+    sequence, offset = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64)
+    for n, first, until, start, each, begin in _places(plan_bins(dict(zip(found.tolist(), counts.tolist())), length)):
+        rows, inside = by_length[begins[n] + first:begins[n] + until], np.arange(until - first)
+        sequence[rows], offset[rows] = start + inside // each, begin + inside % each * n
+    key = pieces.column("place").to_numpy() * PIECES_PER_DOCUMENT + pieces.column("piece").to_numpy()
+    earliest = np.full(sequence.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(earliest, sequence, key)
+    placed = pieces.append_column("sequence_id", pa.array(earliest[sequence])).append_column("offset", pa.array(offset))
+    return placed.take(pa.array(np.lexsort((offset, earliest[sequence])))).combine_chunks().to_batches()[0]
+
+
+def sequences_in_order(docs: DataFrame, vocabulary: str | None = None, length: int = SEQUENCE_LENGTH, stretch: int = STRETCH) -> DataFrame:
+    """Training sequences, with their ids, that follow the order in which ``docs`` (doc_id, text) was written.
+
+    Each stretch of about ``stretch`` ids is packed on its own while it is read, so nothing is shuffled and a
+    document moves at most one stretch from its place. Returns a row for each piece: doc_id, place (of the
+    document in the order; it tells repeated documents apart), piece, start, length, ids_crc32, ids,
+    sequence_id (ascending along the order) and offset. Null and empty texts are the end id alone.
+    """
+    vocabulary = vocabulary or _default_vocabulary()
+
+    def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, file = [], 0, None
+        for batch in _cut(batches, vocabulary, length, with_ids=True):
+            files = batch.column("place").to_numpy() // ROWS_PER_FILE
+            edges = [0, *(np.flatnonzero(np.diff(files)) + 1).tolist(), len(files)]
+            for a, b in pairwise(edges):
+                if held and (size >= stretch or files[a] != file):
+                    yield _arranged(pa.Table.from_batches(held), length)
+                    held, size = [], 0
+                held.append(batch.slice(a, b - a))
+                size, file = size + pc.sum(held[-1].column("length")).as_py(), files[a]
+        if held:
+            yield _arranged(pa.Table.from_batches(held), length)
+
+    schema = "doc_id long, place long, piece int, start long, length long, ids_crc32 long, ids array<int>, sequence_id long, offset long"
+    return _texts(docs, _row_place(docs).alias("place")).mapInArrow(arrange, schema)
+
+
+def _default_vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_sequences(docs: DataFrame, vocabulary: str | None = None, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Where each piece of each document (doc_id, text) goes.
 
@@ -196,8 +269,7 @@ def packed_sequences(docs: DataFrame, vocabulary: str | None = None, length: int
     ``vocabulary`` is the path of a tokenizer file that every executor can read, by default
     word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(saved(tokenised_pieces(docs, vocabulary, length)), length)
+    return pack(saved(tokenised_pieces(docs, vocabulary or _default_vocabulary(), length)), length)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

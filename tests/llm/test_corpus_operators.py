@@ -128,6 +128,27 @@ def test_packing_places_every_token_once(docs):
     assert got.length.sum() == sum(len(plain.encode(r[1] or "", add_special_tokens=False).ids) + 1 for r in corpus())
 
 
+def test_sequences_follow_the_written_order(spark, tmp_path):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(13)
+    texts = [" ".join(sentence(rng, rng.randint(1, 700))) for _ in range(600)] + [None, "", " ".join(sentence(rng, 20_000))]
+    rows = [(i, i % 50, t) for i, t in enumerate(texts)]  # ids repeat, as those of repeated documents do
+    ordered = spark.createDataFrame(rows, "at long, doc_id long, text string").repartitionByRange(4, "at").sortWithinPartitions("at")
+    ordered.drop("at").write.parquet(str(tmp_path / "ordered"))
+    for docs in (spark.read.parquet(str(tmp_path / "ordered")), ordered):
+        got = packing.sequences_in_order(docs, stretch=50_000).toPandas().sort_values(["sequence_id", "offset"])
+        lengths = got.groupby("sequence_id").length
+        assert (got.offset == lengths.cumsum() - got.length).all() and lengths.sum().max() <= 2048
+        assert lengths.sum().mean() > 0.9 * 2048
+        whole = got.sort_values(["place", "piece"]).groupby("place").ids.agg(lambda ids: [x for part in ids for x in part])
+        assert whole.tolist() == [plain.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
+        order = {place: i for i, place in enumerate(sorted(set(got.place)))}
+        at = got.place.map(order).to_numpy()
+        assert abs(at - sorted(at)).max() < 250  # no piece leaves its stretch
+
+
 def test_every_letter_before_punctuation_gets_the_tokenizers_ids():
     from tokenizers import Tokenizer
 
