@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return packing.packed_sequences(docs)
+    """Training sequences with their token ids, in the order that the mix gave the documents."""
+    return packing.sequences_in_order(docs)
 
 
 STAGES = [
