@@ -155,7 +155,8 @@ def hidden_links(members: DataFrame, percent: int) -> DataFrame:
     own = F.pmod(F.xxhash64("vertex"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, own).alias("x"), F.greatest(k, own).alias("y")))
     dealt = members.join(blocks, "bucket").withColumn("pair", F.explode(pairs))
-    return dealt.groupBy("bucket", "pair").applyInPandas(compare, "a long, b long")
+    # dealt anew, or Spark would keep all pairs of a bucket in the task that joined them
+    return dealt.repartition("bucket", "pair").groupBy("bucket", "pair").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
