@@ -103,7 +103,9 @@ def judge_urls(pages: DataFrame, rules=RULES, training_urls: int = TRAINING_URLS
     blocked = sample.agg(F.avg("label")).first()[0]
     even = F.when(F.col("label") == 1, 0.5 / blocked).otherwise(0.5 / (1 - blocked))  # both verdicts weigh the same
     trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7, featuresCol="features", labelCol="label", weightCol="even")
-    model = trees.fit(saved(features.transform(known(sample)).select("features", "label", even.alias("even")).coalesce(2)))
+    # each URL is seen with and without what is known of its suffix, so the model can judge suffixes that no rule decides
+    unknown = sample.withColumn("suffix", F.lit(None).cast("string"))
+    model = trees.fit(saved(features.transform(known(sample.unionByName(unknown))).select("features", "label", even.alias("even")).coalesce(2)))
     scored = model.transform(features.transform(known(urls)))
     score = vector_to_array("probability")[1]
     judged = F.coalesce("ruled", F.when(score >= 0.5, "block").otherwise("allow"))
