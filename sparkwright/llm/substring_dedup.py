@@ -82,6 +82,12 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return rows[starts], first, sizes, runs[at], begins
 
 
+def _passage_hashes(shingles: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each passage's words in their order."""
+    place = np.arange(len(shingles)) - np.repeat(begins, sizes - SHINGLE + 1)
+    return np.add.reduceat(mixed(shingles + place.astype(_U) * _U(0xC4CEB9FE1A85EC53)), begins)
+
+
 def pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(row, first word, words, first word of its sentence, hash of the ten words that end with it) of all pieces.
 
@@ -135,8 +141,7 @@ def _signed(docs: DataFrame) -> DataFrame:
                 rows, first, sizes, shingles, begins = passages(part.column("text"))
                 if not len(rows):
                     continue
-                place = np.arange(len(shingles)) - np.repeat(begins, sizes - SHINGLE + 1)
-                whole = np.add.reduceat(mixed(shingles + place.astype(_U) * _U(0xC4CEB9FE1A85EC53)), begins)
+                whole = _passage_hashes(shingles, begins, sizes)
                 bands = np.stack([np.minimum.reduceat(mixed(shingles ^ s), begins) for s in _SEEDS], 1)
                 bands = pa.FixedSizeListArray.from_arrays(pa.array(bands.ravel().view(np.int64)), BANDS).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
@@ -148,7 +153,7 @@ def _signed(docs: DataFrame) -> DataFrame:
 
 
 def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """passage and its distinct shingles, for ``wanted`` (doc_id, first_word, passage).
+    """passage and its distinct shingles, for ``wanted`` (doc_id, passage).
 
     Texts meet their places in a shuffle, so they travel compressed.
     """
@@ -160,21 +165,24 @@ def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "packed", TEXT_BYTES // 4):
-                rows, first, sizes, shingles, begins = passages(pa.array([zlib.decompress(t).decode() for t in part.column("packed").to_pylist()], pa.string()))
-                at = {(r, f): (b, b + n - SHINGLE + 1) for r, f, b, n in zip(rows.tolist(), first.tolist(), begins.tolist(), sizes.tolist())}
+                rows, _, sizes, shingles, begins = passages(pa.array([zlib.decompress(t).decode() for t in part.column("packed").to_pylist()], pa.string()))
                 names, sets = [], []
-                for row, places in enumerate(part.column("places").to_pylist()):
-                    for p in places:
-                        a, b = at[row, p["first_word"]]
-                        names.append(p["passage"])
-                        sets.append(np.unique(shingles[a:b]).view(np.int64))
+                if len(rows):
+                    own = _passage_hashes(shingles, begins, sizes).view(np.int64).tolist()
+                    at = {(r, p): (b, b + n - SHINGLE + 1) for r, p, b, n in zip(rows.tolist(), own, begins.tolist(), sizes.tolist())}
+                    for row, listed in enumerate(part.column("passages").to_pylist()):
+                        for p in listed:
+                            if (row, p) in at:  # rows that repeat a doc_id share the list, not the text
+                                a, b = at[row, p]
+                                names.append(p)
+                                sets.append(np.unique(shingles[a:b]).view(np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["passage", "shingles"])
 
     # a document lists each of its own passages at most once
-    places = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "passage")).alias("places"))
+    places = wanted.groupBy("doc_id").agg(F.collect_list("passage").alias("passages"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null and text is not null")
     packed = texts.mapInArrow(pack, "doc_id long, packed binary").join(places, "doc_id")
-    return packed.select("packed", "places").mapInArrow(read, "passage long, shingles array<long>").dropDuplicates(["passage"])
+    return packed.select("packed", "passages").mapInArrow(read, "passage long, shingles array<long>").dropDuplicates(["passage"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -194,7 +202,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = saved(banded.join(centres, "bucket").where("a != passage").select("bucket", "a", F.col("passage").alias("b")))
     pairs = shared.select("a", "b").distinct()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("passage")).distinct()
-    sets = saved(_shingles(docs, unique.join(wanted, "passage", "left_semi").select("place.doc_id", "place.first_word", "passage")))
+    sets = saved(_shingles(docs, unique.join(wanted, "passage", "left_semi").select("place.doc_id", "passage")))
     held = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     links = held.where(100 * common >= PERCENT * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
