@@ -200,21 +200,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, examples:
     n[counted.column("term").to_numpy()] = counted.column("n").to_numpy()  # the number of documents comes last
     idf = np.log((1 + n[-1]) / (1 + n[:-1])) + 1
     known = sample.select("doc_id", F.col("toxic").cast("long").alias("toxic"), "text").toArrow().sort_by("doc_id").combine_chunks()
-    parts = idf * ties, seen_in_examples, pa.array(known.column("text").to_pylist(), pa.string()), known.column("toxic").to_numpy(), known.column("doc_id").to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast({"parts": parts})
+    built = ToxicIndex(
+        names.value, idf * ties, seen_in_examples, pa.array(known.column("text").to_pylist(), pa.string()), known.column("toxic").to_numpy(), known.column("doc_id").to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast(built)  # built once here, not by every worker
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        built = shared.value
-        if "index" not in built:  # a worker process builds it once for all its tasks
-            built["index"] = ToxicIndex(names.value, *built.pop("parts"))
-        index = built["index"]
+        index = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH):
                 for part in text_slices(batch.slice(at, BATCH), "text"):
                     rows, columns, weights = index.vectors(part.column("text"))
                     scores, evidence = np.full(part.num_rows, index.base), [None] * part.num_rows
                     cosines = index.cosines(rows, columns, weights, part.num_rows)
+                    ids = part.column("doc_id").to_pylist()
                     for i in np.unique(rows).tolist():
+                        cosines[i, index.ids == ids[i]] = 0  # a document's own label has no vote
                         scores[i], evidence[i] = index.score(cosines[i])
                     yield pa.RecordBatch.from_arrays(
                         [part.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array(evidence, pa.int64())], ["doc_id", "score", "predicted", "evidence"])
