@@ -219,6 +219,15 @@ def test_toxicity_weighs_whole_texts(spark):
     assert got == {1000: 0, 1001: 1}
 
 
+def test_a_documents_own_label_has_no_vote(spark):
+    # made up for the test: a text labelled toxic whose like is clean
+    texts = [f"plain words about gardens number {i}" for i in range(30)]
+    labels = spark.createDataFrame([(i, int(i == 7)) for i in range(30)], "doc_id long, toxic int")
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(99, texts[7])], "doc_id long, text string")
+    got = {r.doc_id: r for r in toxicity.score_toxicity(docs, labels, F.lit(True)).collect()}
+    assert got[7].evidence is None and got[99].evidence == 7 and got[7].score < got[99].score
+
+
 @pytest.mark.parametrize("letters", ["abc", "abcdefgh"])  # all terms frequent, or all rare
 def test_nearest_examples_match_all_cosines(letters):
     import numpy as np
@@ -271,6 +280,18 @@ def test_repeated_passages_are_found(spark):
     assert {r.doc_id for r in got} == {0, 1} and all(r.kept == (r.doc_id == 0) for r in got) and len(got) >= 6
 
 
+def test_passages_of_rows_that_repeat_an_id(spark):
+    rng = random.Random(14)
+    shared = [" ".join(sentence(rng, 30)) for _ in range(3)]
+    near = [t.rsplit(" ", 1)[0] + " end" for t in shared]
+    rows = [(0, shared[0] + "."), (0, f"{' '.join(sentence(rng, 4))}. {shared[1]}."), (0, None), (1, near[0]), (2, near[1]), (3, shared[2]), (3, near[2])]
+    got = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("words >= 30").collect()
+    groups = {}
+    for r in got:
+        groups.setdefault(r.group_id, set()).add(r.doc_id)
+    assert sorted(map(sorted, groups.values())) == [[0, 1], [0, 2]]
+
+
 def test_near_passages_with_a_frequent_phrase_meet(spark):
     rng = random.Random(6)
     phrase = sentence(rng, 22)
