@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from sparkwright.operators import pooling
+from sparkwright.operators import neighbours, pooling
 from sparkwright.plans import complaint_vectors, proteins, visit_attention
 from sparkwright.sources import read_table
 
@@ -96,3 +96,19 @@ def test_attention_of_visits(spark, folder, request):
     y, share = train.label, train.label.mean()
     loss = lambda p: -np.mean(np.log(np.where(y == 1, p, 1 - p)))
     assert loss(train.probability) <= loss(share) + 1e-3
+
+
+def test_parts_of_a_search_meet_once(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(300, 4)).round(1)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<double>")
+    met = []
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 40)
+    monkeypatch.setattr(neighbours, "CORPUS_ROWS", 90)
+    compare = neighbours.compare_parts
+    monkeypatch.setattr(neighbours, "compare_parts", lambda *a: met.append(a[2:4]) or compare(*a))
+    got = neighbours.knn_search(rows.where("id < 80"), rows, "id", "id", "v", 3, chunk=16, block=8, decimals=9).toPandas()
+    assert met == [(2, 4)]  # a query is copied four times, however many rows it is compared with
+    for i, found in got.sort_values("rank").groupby("query_id"):
+        assert list(found.neighbour_id) == list(np.argsort(np.round(np.linalg.norm(x - x[i], axis=1), 9), kind="stable")[:3])
+    assert len(got) == 240
