@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from sparkwright.operators import neighbours, pooling
+from sparkwright.operators import naive_bayes, neighbours, pooling
 from sparkwright.plans import complaint_vectors, proteins, visit_attention
 from sparkwright.sources import read_table
 
@@ -112,3 +112,16 @@ def test_parts_of_a_search_meet_once(spark, monkeypatch):
     for i, found in got.sort_values("rank").groupby("query_id"):
         assert list(found.neighbour_id) == list(np.argsort(np.round(np.linalg.norm(x - x[i], axis=1), 9), kind="stable")[:3])
     assert len(got) == 240
+
+
+def test_families_match_a_plain_naive_bayes(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    counts, names = rng.poisson(rng.gamma(0.5, 2, (6, 30))[np.arange(120) % 6]), [f"f{i % 6}" for i in range(120)]
+    pack = lambda row: np.repeat(np.arange(30), row).astype("<u2").tobytes()
+    rows = spark.createDataFrame([(i, n, bytearray(pack(c))) for i, (n, c) in enumerate(zip(names, counts))], "id long, name string, terms binary")
+    for name, most in (("ASKED_ROWS", 9), ("CLASSES", 2), ("_STEP", 4)):
+        monkeypatch.setattr(naive_bayes, name, most)
+    got = naive_bayes.most_likely(rows, "id", "terms", naive_bayes.class_counts(rows.where("id < 90"), "name", "terms"), 30, 0.1).toPandas().set_index("id").predicted
+    known = np.stack([counts[:90][np.arange(90) % 6 == f].sum(0) + 0.1 for f in range(6)])
+    want = (counts @ np.log(known / known.sum(1, keepdims=True)).T).argmax(1)  # all families are equally frequent
+    assert [got[i] for i in range(120)] == [f"f{f}" for f in want]
