@@ -180,3 +180,15 @@ def test_boosted_forecast_beats_simple_ones(spark, mid_dir):
     mse = lambda p: ((got.item_cnt_month - p) ** 2).mean()
     assert mse(got.prediction) < mse(earlier.item_cnt_month.mean())
     assert mse(got.prediction) < ((repeat.item_cnt_month - repeat.item_cnt_month_before.fillna(0)) ** 2).mean()
+
+
+def test_model_rows_deal_every_month_evenly(spark):
+    """A fit on early months must not leave cores without rows."""
+    cells = spark.range(8000).select(
+        (F.col("id") % 4).cast("int").alias("date_block_num"), F.floor(F.col("id") / 4 % 20).alias("shop_id"), F.floor(F.col("id") / 80).alias("item_id"),
+        F.lit(None).cast("long").alias("ID"), F.lit(1.0).alias("item_cnt_month"), *[F.lit(float(i)).alias(n) for i, n in enumerate(forecast.FEATURES)])
+    rows = forecast.model_rows(cells.coalesce(1))
+    shares = rows.where("date_block_num < 2").groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(shares) % spark.sparkContext.defaultParallelism == 0 and shares.max() < 1.5 * shares.mean()
+    assert rows.first()["features"].toArray().tolist() == [float(i) for i in range(len(forecast.FEATURES))]
+    rows.unpersist()
