@@ -98,3 +98,21 @@ def test_label_model_meets_shares(spark, mid_dir):
     loss = -np.log(probabilities[np.arange(len(train)), np.searchsorted(labels, train.label)]).mean()
     assert loss <= -(shares * np.log(shares)).sum()
     assert (got.predicted == labels[np.stack(got.probabilities).argmax(1)]).all()
+
+
+def test_long_batches_are_encoded_in_parts():
+    import pyarrow as pa
+
+    from sparkwright.operators import text
+
+    words = [["b", "a"], [], ["x", "a", "b", "b"]] * text.ROWS_AT_ONCE
+
+    class OneBatch:
+        dtypes = [("tokens", "array<string>")]
+
+        def mapInArrow(self, encode, schema):
+            return list(encode(iter([pa.RecordBatch.from_arrays([pa.array(words)], ["tokens"])])))
+
+    parts = text.encode_in_place(OneBatch(), "tokens", ["a", "b"], 2, 3)
+    assert max(p.num_rows for p in parts) <= text.ROWS_AT_ONCE
+    assert [ids for p in parts for ids in p.column("ids").to_pylist()] == [[3, 2, 0], [0, 0, 0], [1, 2, 3]] * text.ROWS_AT_ONCE
