@@ -192,3 +192,12 @@ def test_model_rows_deal_every_month_evenly(spark):
     assert len(shares) % spark.sparkContext.defaultParallelism == 0 and shares.max() < 1.5 * shares.mean()
     assert rows.first()["features"].toArray().tolist() == [float(i) for i in range(len(forecast.FEATURES))]
     rows.unpersist()
+
+
+def test_patients_are_dealt_evenly_for_the_rows_made_of_them(spark, monkeypatch):
+    patients = spark.range(4_000).withColumnRenamed("id", "patient_id").coalesce(1)
+    cores = spark.sparkContext.defaultParallelism
+    sizes = cohort_models.evenly_dealt(patients, 0).rdd.glom().map(len).collect()
+    assert len(sizes) == cores and sum(sizes) == 4_000 and max(sizes) < 2 * 4_000 / cores
+    monkeypatch.setattr(cohort_models, "ROWS_PER_TASK", 1_000)
+    assert cohort_models.evenly_dealt(patients, 3_000 * cores).rdd.getNumPartitions() == 3 * cores
