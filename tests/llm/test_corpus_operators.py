@@ -205,6 +205,16 @@ def test_rows_without_id_are_judged_one_by_one(spark):
     assert len(texts) == len(nameless) and len({nameless[0], near} & set(texts)) == 1 and set(nameless[1:]) <= set(texts)
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    rng = random.Random(13)
+    clean = [" ".join(sentence(rng, 40)) for _ in range(51)]
+    toxic = [" ".join(sentence(rng, 6)) + " zzinsult zzcurse zzthreat zzslur" for _ in range(51)]  # made up for the test
+    known = list(enumerate(clean[:50] + toxic[:50]))
+    labels = spark.createDataFrame([(i, int(i >= 50)) for i, _ in known], "doc_id long, toxic int")
+    docs = spark.createDataFrame(known + [(200, clean[50]), (200, toxic[50])], "doc_id long, text string")
+    assert [r.text for r in toxicity.without_toxic(docs, labels).where("doc_id = 200").collect()] == [clean[50]]
+
+
 def test_toxicity_weighs_whole_texts(spark):
     # made up for the test: one frequent insult, and toxic texts whose own words are rare
     rng = random.Random(12)
