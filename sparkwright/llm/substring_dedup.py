@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.llm.components import components
 from sparkwright.llm.near_dedup import hidden_links
-from sparkwright.llm.rows import documents, saved
+from sparkwright.llm.rows import documents, saved, written
 from sparkwright.llm.word_hashes import TEXT_BYTES, mixed, text_slices, word_hashes
 
 MIN_WORDS = 10
@@ -194,15 +194,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     without doc_id are left out. Groups of short pieces are listed where a place of theirs lies outside the
     repeated sentences and lines, which hold the same words.
     """
-    found = saved(_signed(docs.where("doc_id is not null")))
+    found = written(_signed(docs.where("doc_id is not null")), "passages")
     place = F.struct("doc_id", "first_word")
-    unique = saved(found.groupBy("passage").agg(F.min(place).alias("place"), F.first("bands").alias("bands")))
+    unique = written(found.groupBy("passage").agg(F.min(place).alias("place"), F.first("bands").alias("bands")), "distinct_passages")
     banded = unique.select("passage", F.posexplode("bands").alias("band", "value")).select("passage", F.xxhash64("band", "value").alias("bucket"))
     centres = banded.groupBy("bucket").agg(F.min("passage").alias("a"), F.max("passage").alias("most")).where("a != most").select("bucket", "a")
-    shared = saved(banded.join(centres, "bucket").where("a != passage").select("bucket", "a", F.col("passage").alias("b")))
+    shared = written(banded.join(centres, "bucket").where("a != passage").select("bucket", "a", F.col("passage").alias("b")), "shared_buckets")
     pairs = shared.select("a", "b").distinct()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("passage")).distinct()
-    sets = saved(_shingles(docs, unique.join(wanted, "passage", "left_semi").select("place.doc_id", "passage")))
+    sets = written(_shingles(docs, unique.join(wanted, "passage", "left_semi").select("place.doc_id", "passage")), "shingle_sets")
     held = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     links = held.where(100 * common >= PERCENT * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
@@ -220,7 +220,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     placed = found.select("doc_id", "first_word", "words", "passage").join(near, "passage", "left").withColumn("group_id", F.coalesce("group_id", "passage"))
     whole = _in_several(placed.drop("passage"))
 
-    parts = saved(_in_several(_pieces(docs.where("doc_id is not null"))))
+    parts = written(_in_several(_pieces(docs.where("doc_id is not null"))), "pieces")
     covered = whole.select("doc_id", F.col("first_word").alias("sentence"))
     outside = parts.join(covered, ["doc_id", "sentence"], "left_anti").select("group_id").distinct()
     out = ["doc_id", "first_word", "words", "group_id", "places", "kept"]
