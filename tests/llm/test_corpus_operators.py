@@ -159,6 +159,22 @@ def test_every_letter_before_punctuation_gets_the_tokenizers_ids():
     assert [ids[a:b].tolist() for a, b in zip([0, *ends], ends)] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_plain_words_skip_normalisation():
+    tokenizer = PieceTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole, passed = tokenizer.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, pieces, **options):
+            passed.extend(pieces)
+            return whole.encode_batch_fast(pieces, **options)
+
+    tokenizer.tokenizer = Watched()
+    text = "Plain wörds, and été. 12 ÀB a\u0301"
+    ids, _ = tokenizer.encode(pa.array([text]))
+    assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert sorted(passed) == sorted([",", ".", "12", "Àb", "a\u0301"])
+
+
 def test_bins_are_nearly_full():
     rng = random.Random(2)
     lengths = Counter(rng.randint(1, 2048) for _ in range(30_000))
