@@ -38,6 +38,8 @@ GROUPS = 1024
 SMALL_SHARE = 4
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: Bytes of text that are encoded at once; what that needs is many times as much.
+BATCH_BYTES = 1_000_000
 #: Ids of consecutive documents that are packed together when sequences follow the documents' order.
 STRETCH = 2_000_000
 #: A document's place is its file's number times this, plus its row there; a sequence's is a place times the most pieces, plus a piece.
@@ -48,21 +50,22 @@ def _cut(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int, with_i
     """The pieces of the texts in ``batches``: piece, start, length, ids_crc32, the ids if asked for, and the other columns first."""
     tokenizer = PieceTokenizer(vocabulary)
     for batch in batches:
-        for part in text_slices(batch, "text"):
+        for part in text_slices(batch, "text", BATCH_BYTES):
             ids, ends = tokenizer.encode(part.column("text"))
+            ids, ends = np.insert(ids, ends, END_ID).astype("<u4"), ends + np.arange(1, len(ends) + 1)
             rows, begin = [], 0
             for doc, end in enumerate(ends.tolist()):
-                own = np.append(ids[begin:end], np.uint32(END_ID)).astype("<u4")
+                for k, at in enumerate(range(begin, end, length)):
+                    size = min(length, end - at)
+                    rows.append((doc, k, at - begin, size, zlib.crc32(ids[at:at + size])))
                 begin = end
-                for k, start in enumerate(range(0, len(own), length)):
-                    piece = own[start:start + length]
-                    rows.append((doc, k, start, len(piece), zlib.crc32(piece.tobytes()), piece if with_ids else None))
-            doc, k, start, size, crc, pieces = zip(*rows)
+            doc, k, start, size, crc = zip(*rows)
             others = part.drop_columns(["text"]).take(pa.array(doc))
             columns = [*others.columns, pa.array(k, pa.int32()), pa.array(start, pa.int64()), pa.array(size, pa.int64()), pa.array(crc, pa.int64())]
             names = [*others.schema.names, "piece", "start", "length", "ids_crc32"]
             if with_ids:
-                columns, names = [*columns, pa.array(pieces, pa.list_(pa.int32()))], [*names, "ids"]
+                begins = pa.array(np.append(0, np.cumsum(size)), pa.int32())
+                columns, names = [*columns, pa.ListArray.from_arrays(begins, pa.array(ids.view(np.int32)))], [*names, "ids"]
             yield pa.RecordBatch.from_arrays(columns, names)
 
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -175,6 +176,20 @@ def test_plain_words_skip_normalisation():
     assert sorted(passed) == sorted([",", ".", "12", "Àb", "a\u0301"])
 
 
+def test_cutting_needs_little_memory_beside_a_large_batch():
+    rng = random.Random(19)
+    words = sentence(rng, 20_000)
+    texts = [" ".join(rng.choices(words, k=1_000)) for _ in range(1_000)]
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts))), "text": pa.array(texts)})
+    tracemalloc.start()
+    try:
+        pieces = sum(b.num_rows for b in packing._cut(iter([batch]), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2048, True))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pieces >= len(texts) and peak < 30_000_000
+
+
 def test_bins_are_nearly_full():
     rng = random.Random(2)
     lengths = Counter(rng.randint(1, 2048) for _ in range(30_000))
