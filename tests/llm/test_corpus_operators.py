@@ -286,6 +286,15 @@ def test_nearest_examples_match_all_cosines(letters):
         assert np.allclose(cosines, np.sort(dense @ dense[i])[::-1][:len(cosines)])
 
 
+def test_terms_are_looked_up_once_for_all_beginnings(monkeypatch):
+    lookups, look_up = [], toxicity.pc.index_in
+    monkeypatch.setattr(toxicity.pc, "index_in", lambda names, value_set: lookups.append(len(names)) or look_up(names, value_set=value_set))
+    terms = pa.array(["4long", "6longer", "6a"])
+    rows, found, counts = toxicity.term_counts(pa.array(["longer longest a", None, "a A"]), terms)
+    assert list(zip(rows.tolist(), found.tolist(), counts.tolist())) == [(0, 0, 2), (0, 1, 1), (0, 2, 1), (2, 2, 2)]
+    assert len(lookups) == 1
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = ["http://WWW.example.com/en/1?a=1", "https://a.example.com/en/x", "http://b.com/fr/", "http://x.net/es/#t", "http://x.net/de/", "nothing", None, "http://com"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
